@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each ``<query>.sql`` file reads the input tables as views named after them.
+Tests run the file in DuckDB and compare its rows with the Spark job's.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> DuckDB SQL, for every query that has a reference file."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return out

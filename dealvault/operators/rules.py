@@ -15,6 +15,7 @@ honours OR with AND binding tighter.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from decimal import Decimal, InvalidOperation
 from functools import reduce
@@ -143,6 +144,12 @@ def load_rule_set(raw: DataFrame) -> RuleSet:
     return RuleSet({k: tuple(sorted(v, key=lambda c: c.rule_no)) for k, v in deals.items()})
 
 
+def rules_digest(rules: RuleSet) -> str:
+    """A short digest of the configured conditions, to record which rules a run used."""
+    text = repr(sorted((c.deal_name, c.rule_no, repr(c)) for cs in rules.deals.values() for c in cs))
+    return hashlib.md5(text.encode("utf-8")).hexdigest()
+
+
 def _dec(text: str) -> Decimal | None:
     try:
         d = Decimal(text.strip())

@@ -1,0 +1,90 @@
+"""A bounded-batch consumer of the change topic with committed offsets.
+
+Each round reads, for every topic partition, at most ``max_per_partition``
+messages from the group's committed position, lands them through a
+``FeedWriter``, and only then appends the new positions to the group's commit
+table. The batch id is the commit sequence number and a batch's offset
+ranges follow from the committed positions alone, so a round retried after
+a failure reads and overwrites exactly the same batch: nothing is lost and
+nothing lands twice. The run stops when every partition reaches the end
+offsets seen at its start.
+
+Only per-partition offsets (topic metadata) reach the driver. With Kafka the
+same ranges would be passed as ``startingOffsets`` / ``endingOffsets`` of a
+batch read; over archived topic files they become a pushed-down filter.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from dealvault.sources.tables import read_optional
+from dealvault.streaming.feed_sink import FeedWriter
+
+COMMITS = T.StructType(
+    [
+        T.StructField("group_id", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("committed_offset", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
+
+class OffsetRangeConsumer:
+    def __init__(self, spark: SparkSession, topic: DataFrame, commits_path: str, group_id: str, max_per_partition: int = 1000):
+        self.spark = spark
+        self.topic = topic
+        self.commits_path = commits_path
+        self.group_id = group_id
+        self.max_per_partition = max_per_partition
+
+    def commits(self) -> DataFrame:
+        return read_optional(self.spark, self.commits_path, COMMITS).where(F.col("group_id") == self.group_id)
+
+    def positions(self) -> tuple[int, dict[int, int]]:
+        """(last commit sequence, committed position per partition)."""
+        latest = self.commits().groupBy("partition").agg(F.max(F.struct("seq", "committed_offset")).alias("c"))
+        rows = latest.select("partition", "c.seq", "c.committed_offset").collect()
+        seq = max((r.seq for r in rows), default=0)
+        return seq, {r.partition: r.committed_offset for r in rows}
+
+    def run(self, writer: FeedWriter) -> DataFrame:
+        """Drain the topic up to its current end; return the final positions."""
+        ends = {
+            r.partition: (r.first, r.end)
+            for r in self.topic.groupBy("partition")
+            .agg(F.min("offset").alias("first"), (F.max("offset") + 1).alias("end"))
+            .collect()
+        }
+        while True:
+            seq, committed = self.positions()
+            pos = {p: committed.get(p, first) for p, (first, _) in ends.items()}
+            open_parts = [p for p, (_, end) in ends.items() if pos[p] < end]
+            if not open_parts:
+                break
+            ahead = reduce(or_, [(F.col("partition") == p) & (F.col("offset") >= pos[p]) for p in open_parts])
+            starts = {
+                r.partition: r.start
+                for r in self.topic.where(ahead).groupBy("partition").agg(F.min("offset").alias("start")).collect()
+            }
+            stops = {p: min(starts.get(p, ends[p][1]) + self.max_per_partition, ends[p][1]) for p in open_parts}
+            in_range = reduce(
+                or_,
+                [(F.col("partition") == p) & (F.col("offset") >= pos[p]) & (F.col("offset") < stops[p]) for p in open_parts],
+            )
+            batch = self.topic.where(in_range)
+            writer.write_batch(batch, seq + 1)
+            now = dt.datetime.now(dt.timezone.utc)
+            self.spark.createDataFrame(
+                [(self.group_id, seq + 1, p, stops[p], now) for p in open_parts], COMMITS
+            ).write.mode("append").parquet(self.commits_path)
+        _, final = self.positions()
+        return self.spark.createDataFrame(sorted(final.items()), "partition int, committed_offset bigint")
