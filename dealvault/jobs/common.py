@@ -8,7 +8,7 @@ from dealvault.operators import rules as R
 from dealvault.operators import vault as V
 from dealvault.plans import backfill, feed
 from dealvault.session import checkpoint_root, prepare
-from dealvault.sources.tables import read_table
+from dealvault.sources.tables import read_table, spread_for_cpu
 
 LOAD_TIME = backfill.DEFAULT_LOAD_TIME
 
@@ -24,13 +24,19 @@ def rule_set(spark: SparkSession, tables_dir: str) -> R.RuleSet:
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "change_messages")
+    """The change topic, spread over all cores for parsing."""
+    return spread_for_cpu(table(spark, tables_dir, "change_messages"), "partition", "offset")
+
+
+def products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source table, spread over all cores for rule matching."""
+    return spread_for_cpu(table(spark, tables_dir, "products"))
 
 
 def backfill_all(spark: SparkSession, tables_dir: str, rules: R.RuleSet | None = None) -> DataFrame:
     """Backfill rows of every configured deal at the default load time."""
     rules = rules or rule_set(spark, tables_dir)
-    return backfill.backfill_rows(table(spark, tables_dir, "products"), rules, LOAD_TIME)
+    return backfill.backfill_rows(products(spark, tables_dir), rules, LOAD_TIME)
 
 
 def feed_all(spark: SparkSession, tables_dir: str, rules: R.RuleSet | None = None, tombstones: bool = True) -> DataFrame:

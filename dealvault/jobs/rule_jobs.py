@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealvault.jobs.common import rule_set, table
+from dealvault.jobs.common import products, rule_set, table
 from dealvault.operators import rules as R
 from dealvault.plans import backfill
 
@@ -38,7 +38,7 @@ def operator_counts(spark: SparkSession, tables_dir: str, operator: str) -> Data
     """Source rows (repeats counted) satisfying each rule row with ``operator``."""
     rules = rule_set(spark, tables_dir)
     conds = [c for d in rules.names for c in rules.deals[d] if c.operator == operator]
-    hits = table(spark, tables_dir, "products").select(F.explode(R.condition_hits(rules, conds)).alias("h")).select("h.*")
+    hits = products(spark, tables_dir).select(F.explode(R.condition_hits(rules, conds)).alias("h")).select("h.*")
     labels = [(c.deal_name, c.rule_no) for c in conds]
     return _zero_filled(spark, hits, labels, "deal_name string, rule_no int", "n_rows")
 
@@ -78,7 +78,7 @@ def rule_in(spark, tables_dir):
 def deal_counts(spark: SparkSession, tables_dir: str, mode: str = R.EXACT, or_logic: bool = False) -> DataFrame:
     """Source rows (all versions, repeats counted) matching each configured deal."""
     rules = rule_set(spark, tables_dir)
-    hits = R.fan_out(table(spark, tables_dir, "products"), rules, mode, or_logic).select("deal_name")
+    hits = R.fan_out(products(spark, tables_dir), rules, mode, or_logic).select("deal_name")
     return _zero_filled(spark, hits, [(d,) for d in rules.names], "deal_name string", "n_rows")
 
 
@@ -95,7 +95,7 @@ def rule_casefold_match(spark, tables_dir):
 
 
 def current_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return backfill.latest_source(table(spark, tables_dir, "products"))
+    return backfill.latest_source(products(spark, tables_dir))
 
 
 def deal_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def source_extract(spark: SparkSession, tables_dir: str, deal: str = "Velora Ski
     rules = rule_set(spark, tables_dir).only([deal])
     from dealvault.schemas import BUSINESS_COLUMNS
 
-    return table(spark, tables_dir, "products").where(R.any_deal(rules)).select(*BUSINESS_COLUMNS)
+    return products(spark, tables_dir).where(R.any_deal(rules)).select(*BUSINESS_COLUMNS)
 
 
 def source_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:

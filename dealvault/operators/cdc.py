@@ -127,6 +127,14 @@ def classify(messages: DataFrame) -> DataFrame:
     return computed_once(df, {"outcome": outcome})
 
 
+# What later steps need of a classified message (the raw VARIANT fields are dropped).
+CLASSIFIED_COLUMNS = (
+    ["partition", "offset", "key", "value", "timestamp", "op", "side", "outcome", "required_reason", "type_reason"]
+    + BUSINESS_COLUMNS
+    + ["image_timestamp"]
+)
+
+
 def typed_image() -> dict:
     """The 13 business fields of the routed image, typed as the landing table,
     plus ``image_timestamp`` (the image's own change time, null when absent)."""

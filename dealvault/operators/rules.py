@@ -131,16 +131,32 @@ def load_rule_set(raw: DataFrame) -> RuleSet:
     """Check the sheets, then bring the normalised conditions to the driver.
 
     Rule sheets are configuration written by analysts (a few hundred rows that
-    do not grow with the data), so they are collected once and compiled into
-    expressions. Any error row refuses the whole set before data is read.
+    do not grow with the data), so they are collected once, in one job, and
+    compiled into expressions. Any error row refuses the whole set before data
+    is read.
     """
-    errors = check_rules(raw).where(~F.col("reason").isin("missing_column", "missing_operator")).collect()
+    checked = raw.join(check_rules(raw), ["deal_name", "rule_no"], "left")
+    column, op = strip(F.col("column_name")), strip(F.col("operator"))
+    conn = F.upper(strip(F.col("logical_operator")))
+    rows = checked.select(
+        "deal_name",
+        "rule_no",
+        "reason",
+        column.alias("column_name"),
+        F.upper(op).alias("operator"),
+        strip(F.col("value")).alias("value"),
+        F.when(F.coalesce(F.length(conn), F.lit(0)) == 0, F.lit("AND")).otherwise(conn).alias("logical_operator"),
+    ).collect()
+    errors = [r for r in rows if r.reason is not None and r.reason not in ("missing_column", "missing_operator")]
     if errors:
         listed = ", ".join(f"{r.deal_name!r}#{r.rule_no}: {r.reason}" for r in errors[:20])
         raise RuleSetError(f"rule set refused ({len(errors)} problems): {listed}")
     deals: dict = {}
-    for r in normalise_rules(raw).collect():
-        deals.setdefault(r.deal_name, []).append(Condition(**r.asDict()))
+    for r in rows:
+        if r.reason is None:
+            fields = r.asDict()
+            fields.pop("reason")
+            deals.setdefault(r.deal_name, []).append(Condition(**fields))
     return RuleSet({k: tuple(sorted(v, key=lambda c: c.rule_no)) for k, v in deals.items()})
 
 

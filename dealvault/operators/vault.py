@@ -100,17 +100,17 @@ def sat_product_deal(landing: DataFrame) -> DataFrame:
     return rows.select(*SAT_PRODUCT_DEAL_COLUMNS).distinct()
 
 
-def new_rows(candidates: DataFrame, target: DataFrame, keys: list[str], broadcast_limit: int = 1_000_000) -> DataFrame:
+def new_rows(candidates: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     """Candidates whose key is not yet in ``target``.
 
-    A load is usually small next to its target. When the candidate keys are
-    few enough (counted, not guessed), they are broadcast to find the target
-    keys they hit in one map-only pass over the target, so the target is never
-    shuffled; the anti-join then runs against that small set. Beyond the limit
-    it is a plain shuffled anti-join.
+    A load is usually small next to its target. The candidate keys are first
+    semi-joined into the target to find the keys they hit: with adaptive
+    execution, Spark measures the candidate side at run time and broadcasts
+    it when it is under the broadcast threshold, so the big target is read
+    once, map-side, and never shuffled; above the threshold the same plan runs
+    as a shuffled join. The final anti-join is against that hit list, which is
+    never larger than the load itself.
     """
     cand_keys = candidates.select(*keys).distinct()
-    if cand_keys.count() <= broadcast_limit:
-        hit = target.select(*keys).join(F.broadcast(cand_keys), keys, "left_semi").distinct()
-        return candidates.join(F.broadcast(hit), keys, "left_anti")
-    return candidates.join(target.select(*keys), keys, "left_anti")
+    hit = target.select(*keys).join(cand_keys, keys, "left_semi").distinct()
+    return candidates.join(hit, keys, "left_anti")

@@ -50,17 +50,22 @@ def read_target(spark: SparkSession, vault_root: str, name: str, schema: T.Struc
     return read_optional(spark, table_path(vault_root, name), schema)
 
 
-def load_increment(spark: SparkSession, candidate: DataFrame, vault_root: str, name: str) -> DataFrame:
-    """Append the candidate rows not yet in target ``name``; return what was appended.
-
-    The delta is checkpointed (computed in full, lineage cut) before it is
-    appended, so a failed load leaves the target as it was, a rerun repairs
-    it, and the returned rows do not change once the target grows.
+def load_increment(
+    spark: SparkSession, candidate: DataFrame, vault_root: str, name: str, return_delta: bool = True
+) -> DataFrame | None:
+    """Append the candidate rows not yet in target ``name``.
+
+    The append is one job whose commit is atomic, so a failed load leaves the
+    target as it was and a rerun repairs it. With ``return_delta`` the delta
+    is checkpointed first (computed once, lineage cut) and returned; it does
+    not change once the target grows.
     """
     target = read_target(spark, vault_root, name, candidate.schema)
-    delta = V.new_rows(candidate, target, V.TARGET_KEYS[name]).checkpoint(eager=True)
+    delta = V.new_rows(candidate, target, V.TARGET_KEYS[name])
+    if return_delta:
+        delta = delta.checkpoint(eager=True)
     sinks.append_table(delta, table_path(vault_root, name))
-    return delta
+    return delta if return_delta else None
 
 
 def refresh(spark: SparkSession, landing: DataFrame, vault_root: str) -> DataFrame:
@@ -69,10 +74,10 @@ def refresh(spark: SparkSession, landing: DataFrame, vault_root: str) -> DataFra
     Returns the stored history rows.
     """
     checkpoint_root(spark)
-    for name, candidate in candidates(landing).items():
-        load_increment(spark, candidate, vault_root, name)
-    sat_schema = candidates(landing)["sat_product_current"].schema
-    sat = read_target(spark, vault_root, "sat_product_current", sat_schema)
+    built = candidates(landing)
+    for name in TABLE_ORDER:
+        load_increment(spark, built[name], vault_root, name, return_delta=False)
+    sat = read_target(spark, vault_root, "sat_product_current", built["sat_product_current"].schema)
     return rebuild_history(spark, sat, vault_root)
 
 

@@ -49,3 +49,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def spread_for_cpu(df: DataFrame, *cols: str) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy work (JSON parsing, rule matching).
+
+    A scan yields one task per file split; a large unsplittable input (one
+    Parquet row group, one gzip file) would leave every core but one idle.
+    Only then are rows hashed on ``cols`` (a near-unique key, so no group can
+    pile up; round-robin when none is given) into ``defaultParallelism``
+    tasks. An input that already has enough splits is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *cols) if cols else df.repartition(target)
