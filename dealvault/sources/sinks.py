@@ -16,12 +16,18 @@ from dealvault.schemas import LANDING, LANDING_COLUMNS
 from dealvault.sources.tables import read_optional
 
 BATCH_COLUMN = "batch_id"
-LANDING_STORED = T.StructType(LANDING.fields + [T.StructField(BATCH_COLUMN, T.StringType())])
+# Landing files are partitioned on a copy of the deal name; the name itself
+# stays a data column, so every name (empty, digits only, any character)
+# reads back exactly as written, and filters on the copy prune folders.
+DEAL_PARTITION = "deal_partition"
+LANDING_STORED = T.StructType(
+    LANDING.fields + [T.StructField(BATCH_COLUMN, T.StringType()), T.StructField(DEAL_PARTITION, T.StringType())]
+)
 BACKFILL_BATCH = "backfill"
 
 
 def write_landing(df: DataFrame, root: str, batch_id: str) -> None:
-    """Write one landing batch under ``batch_id=<id>/deal_name=<deal>``.
+    """Write one landing batch under ``batch_id=<id>/deal_partition=<deal>``.
 
     Only the (batch, deal) partitions present in ``df`` are replaced, so
     re-sending a batch leaves the table as one copy of it, and a backfill of
@@ -30,10 +36,11 @@ def write_landing(df: DataFrame, root: str, batch_id: str) -> None:
     (
         df.select(*LANDING_COLUMNS)
         .withColumn(BATCH_COLUMN, F.lit(batch_id))
-        .repartition(BATCH_COLUMN, "deal_name", "product_base_id")
+        .withColumn(DEAL_PARTITION, F.col("deal_name"))
+        .repartition(BATCH_COLUMN, DEAL_PARTITION, "product_base_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN, "deal_name")
+        .partitionBy(BATCH_COLUMN, DEAL_PARTITION)
         .parquet(root)
     )
 
