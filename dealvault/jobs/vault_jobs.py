@@ -233,10 +233,29 @@ def top_products_per_deal(spark: SparkSession, tables_dir: str, top: int = 5, sa
     return ranked.where(F.col("rank") <= top).select("deal_name", F.col("rank").cast("int"), "product_base_id", "revenue")
 
 
-def distinct_products_per_deal_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct products landed per deal (HyperLogLog++, mergeable)."""
-    rows = landing(spark, tables_dir, materialize=False)
-    return rows.groupBy("deal_name").agg(F.approx_count_distinct("product_base_id", rsd).cast("double").alias("n_products_est"))
+def distinct_products_per_deal_approx(
+    spark: SparkSession, tables_dir: str, rsd: float = 0.01, exact_below: int = 1000
+) -> DataFrame:
+    """Estimated distinct products landed per deal.
+
+    Every deal gets a HyperLogLog++ estimate (mergeable, partial-aggregated).
+    Small counts must be exact, and a sketch can collide even there, so the
+    deals whose estimate is under ``exact_below`` are counted exactly over
+    their own rows only: a distinct count on a small slice.
+    """
+    rows = landing(spark, tables_dir)
+    est = rows.groupBy("deal_name").agg(F.approx_count_distinct("product_base_id", rsd).alias("est"))
+    small = [r.deal_name for r in est.where(F.col("est") < exact_below).collect()]
+    exact = (
+        rows.where(F.col("deal_name").isin(*small))
+        .select("deal_name", "product_base_id")
+        .distinct()
+        .groupBy("deal_name")
+        .agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return est.join(exact, "deal_name", "left").select(
+        "deal_name", F.coalesce("exact", "est").cast("double").alias("n_products_est")
+    )
 
 
 def deal_exits(spark: SparkSession, tables_dir: str) -> DataFrame:
