@@ -11,6 +11,7 @@ JOBS = {
     "validate_required": feed_jobs.validate_required,
     "validate_types": feed_jobs.validate_types,
     "feed_outcomes": feed_jobs.feed_outcomes,
+    "quarantine_report": feed_jobs.quarantine_report,
     "cdc_change_record": feed_jobs.cdc_change_record,
     "cdc_delete_record": feed_jobs.cdc_delete_record,
     "batch_dedup": feed_jobs.batch_dedup,

@@ -191,7 +191,12 @@ FROM change_messages GROUP BY 1, 2"""
 
 CHANGE_STREAM_READ = 'SELECT key, value, partition, "offset", "timestamp" FROM change_messages WHERE value IS NOT NULL'
 
+QUARANTINE_REPORT = f"""WITH {FEED}
+SELECT partition, "offset", key, value, CAST("timestamp" AS TIMESTAMP) AS "timestamp", outcome AS reason
+FROM classified WHERE outcome NOT IN ('valid', 'tombstone')"""
+
 REFERENCE = {
+    "quarantine_report": QUARANTINE_REPORT,
     "cdc_decode": CDC_DECODE,
     "cdc_route": CDC_ROUTE,
     "validate_required": VALIDATE_REQUIRED,

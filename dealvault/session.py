@@ -52,17 +52,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     local-mode session without the setting gets a fresh folder of its own, so
     tests and single-machine runs work out of the box.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    root = tempfile.mkdtemp(prefix="dealvault-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="dealvault-"))
+    return sc.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
