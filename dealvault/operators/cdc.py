@@ -8,6 +8,8 @@ once and the whole chain runs JVM-side.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,14 +31,14 @@ TYPE_REASONS = (("product_base_id", "bad_product_base_id"), ("price", "bad_price
 
 
 def computed_once(df: DataFrame, cols: dict) -> DataFrame:
-    """Add ``cols``, evaluated exactly once per row.
+    """Add ``cols`` (new names only), evaluated exactly once per row.
 
     The optimizer may copy a column's expression into every later filter
     and projection that uses it; for a JSON parse or a VARIANT lookup used
     by many checks, that multiplies the work. Emitting the row through a
     one-element generator makes the new columns plain inputs downstream.
     """
-    packed = F.struct(*[F.col(c) for c in df.columns if c not in cols], *[c.alias(n) for n, c in cols.items()])
+    packed = F.struct(F.col("*"), *[c.alias(n) for n, c in cols.items()])
     return df.select(F.inline(F.array(packed)))
 
 
@@ -50,17 +52,44 @@ def decode(messages: DataFrame) -> DataFrame:
     Keeps the parsed envelope as ``envelope`` (VARIANT) for later steps.
     """
     parsed = computed_once(messages, {"envelope": J.parse(F.col("value"))})
+    return computed_once(parsed, _envelope_facts())
+
+
+# The column expressions below do not depend on the input DataFrame; each is
+# built once per process (building costs many calls into the JVM) and reused.
+
+
+@cache
+def _envelope_facts() -> dict:
     env = F.col("envelope")
     is_json = F.coalesce(J.is_object_text(F.col("value"), env), F.lit(False))
-    return computed_once(
-        parsed,
-        {
-            "is_json": is_json,
-            "op": F.when(is_json, F.coalesce(J.get(env, "op", "string"), F.lit("c"))),
-            "has_before": is_json & J.non_empty_object(env, "before"),
-            "has_after": is_json & J.non_empty_object(env, "after"),
-        },
+    return {
+        "is_json": is_json,
+        "op": F.when(is_json, F.coalesce(J.get(env, "op", "string"), F.lit("c"))),
+        "has_before": is_json & J.non_empty_object(env, "before"),
+        "has_after": is_json & J.non_empty_object(env, "after"),
+    }
+
+
+@cache
+def _route_columns() -> dict:
+    side = (
+        F.when((F.col("op") == DELETE_OP) & F.col("has_before"), F.lit("before"))
+        .when(F.col("op").isin(*UPSERT_OPS) & F.col("has_after"), F.lit("after"))
     )
+    env = F.col("envelope")
+    image = F.when(side == "before", J.get(env, "before")).when(side == "after", J.get(env, "after"))
+    return {"side": side, "image": image}
+
+
+@cache
+def _field_columns() -> dict:
+    return {f"f_{n}": J.get(F.col("image"), n) for n in IMAGE_FIELDS}
+
+
+@cache
+def _id_column() -> dict:
+    return {"product_base_id": J.integer_value(F.col("f_product_base_id"))}
 
 
 def route(decoded: DataFrame) -> DataFrame:
@@ -69,18 +98,12 @@ def route(decoded: DataFrame) -> DataFrame:
     Adds ``side``, the image's raw fields (``f_<name>``, VARIANT) and
     ``product_base_id`` of the image when it is an integer (0 included).
     """
-    side = (
-        F.when((F.col("op") == DELETE_OP) & F.col("has_before"), F.lit("before"))
-        .when(F.col("op").isin(*UPSERT_OPS) & F.col("has_after"), F.lit("after"))
-    )
-    env = F.col("envelope")
-    image = F.when(side == "before", J.get(env, "before")).when(side == "after", J.get(env, "after"))
-    with_image = computed_once(decoded, {"side": side, "image": image})
-    fields = {f"f_{n}": J.get(F.col("image"), n) for n in IMAGE_FIELDS}
-    with_fields = computed_once(with_image.drop("envelope"), fields)
-    return computed_once(with_fields, {"product_base_id": J.integer_value(F.col("f_product_base_id"))})
+    with_image = computed_once(decoded, _route_columns())
+    with_fields = computed_once(with_image.drop("envelope"), _field_columns())
+    return computed_once(with_fields, _id_column())
 
 
+@cache
 def required_reason() -> Column:
     """``missing_<field>`` for the first required field that is absent or null."""
     out = None
@@ -89,6 +112,7 @@ def required_reason() -> Column:
     return out
 
 
+@cache
 def type_reason() -> Column:
     """``bad_<field>`` when the id is not an integer or money is not a decimal."""
     out = F.when(F.col("product_base_id").isNull(), F.lit("bad_product_base_id"))
@@ -113,7 +137,12 @@ def classify(messages: DataFrame) -> DataFrame:
     ``valid``.
     """
     df = validate(route(decode(messages)))
-    outcome = (
+    return computed_once(df, {"outcome": _outcome()})
+
+
+@cache
+def _outcome() -> Column:
+    return (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(~F.col("is_json"), F.lit("bad_json"))
         .when(~F.col("op").isin(*UPSERT_OPS, DELETE_OP), F.lit("unknown_op"))
@@ -124,7 +153,6 @@ def classify(messages: DataFrame) -> DataFrame:
         .when(F.col("type_reason").isNotNull(), F.col("type_reason"))
         .otherwise(F.lit("valid"))
     )
-    return computed_once(df, {"outcome": outcome})
 
 
 # What later steps need of a classified message (the raw VARIANT fields are dropped).
@@ -135,6 +163,7 @@ CLASSIFIED_COLUMNS = (
 )
 
 
+@cache
 def typed_image() -> dict:
     """The 13 business fields of the routed image, typed as the landing table,
     plus ``image_timestamp`` (the image's own change time, null when absent)."""
@@ -166,17 +195,20 @@ def with_typed(classified: DataFrame) -> DataFrame:
     time; ``load_date`` equals it. ``image_fingerprint`` identifies replays:
     equal typed fields and equal own change time.
     """
+    return classified.withColumn("operation_type", F.col("op")).withColumns(_record_columns())
+
+
+@cache
+def _record_columns() -> dict:
     change_ts = F.coalesce(F.col("image_timestamp"), F.col("timestamp"))
-    return classified.withColumn("operation_type", F.col("op")).withColumns(
-        {
-            "change_timestamp": change_ts,
-            "load_date": change_ts,
-            "record_source": F.lit(SOURCE_FEED),
-            "product_hash_key": hashing.product_hash_key(F.col("product_base_id")),
-            "product_hash_diff": hashing.product_hash_diff(F.col("product_name"), F.col("price"), F.col("revenue")),
-            "image_fingerprint": hashing.fingerprint(*BUSINESS_COLUMNS, "image_timestamp"),
-        }
-    )
+    return {
+        "change_timestamp": change_ts,
+        "load_date": change_ts,
+        "record_source": F.lit(SOURCE_FEED),
+        "product_hash_key": hashing.product_hash_key(F.col("product_base_id")),
+        "product_hash_diff": hashing.product_hash_diff(F.col("product_name"), F.col("price"), F.col("revenue")),
+        "image_fingerprint": hashing.fingerprint(*BUSINESS_COLUMNS, "image_timestamp"),
+    }
 
 
 RECORD_COLUMNS = (

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import lru_cache
 from decimal import Decimal, InvalidOperation
 from functools import reduce
 from operator import and_, or_
@@ -65,8 +66,8 @@ def normalise_rules(raw: DataFrame) -> DataFrame:
     )
 
 
-def check_rules(raw: DataFrame) -> DataFrame:
-    """Rule rows with a problem and the first reason that applies.
+def rule_problem(raw: DataFrame) -> Column:
+    """The first problem of a raw rule row, or null.
 
     ``missing_column`` and ``missing_operator`` rows are skipped; the other
     reasons (``unknown_column``, ``unknown_operator``, ``bad_value``) make a
@@ -86,14 +87,18 @@ def check_rules(raw: DataFrame) -> DataFrame:
         | ((op == "BETWEEN") & ~between_ok)
         | ((op == "IN") & ~in_ok)
     )
-    reason = (
+    return (
         F.when(F.coalesce(F.length(column), F.lit(0)) == 0, "missing_column")
         .when(F.coalesce(F.length(op), F.lit(0)) == 0, "missing_operator")
         .when(~column.isin(*BUSINESS_COLUMNS), "unknown_column")
         .when(~op.isin(*OPERATORS), "unknown_operator")
         .when(bad_value, "bad_value")
     )
-    return raw.select("deal_name", "rule_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def check_rules(raw: DataFrame) -> DataFrame:
+    """Rule rows with a problem and the first reason that applies."""
+    return raw.select("deal_name", "rule_no", rule_problem(raw).alias("reason")).where(F.col("reason").isNotNull())
 
 
 class RuleSetError(ValueError):
@@ -110,12 +115,26 @@ class Condition:
     logical_operator: str
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class RuleSet:
-    """Configured deals and their conditions in ``rule_no`` order."""
+    """Configured deals and their conditions in ``rule_no`` order.
+
+    Two rule sets with the same conditions are equal (by digest), so the
+    compiled predicates of an unchanged rule set are reused between runs.
+    """
 
     deals: dict  # deal name -> tuple[Condition, ...]
 
+    @property
+    def digest(self) -> str:
+        return rules_digest(self)
+
+    def __hash__(self) -> int:
+        return hash(self.digest)
+
+    def __eq__(self, other) -> bool:
+        return isinstance(other, RuleSet) and self.digest == other.digest
+
     @property
     def names(self) -> list[str]:
         return sorted(self.deals)
@@ -135,13 +154,12 @@ def load_rule_set(raw: DataFrame) -> RuleSet:
     compiled into expressions. Any error row refuses the whole set before data
     is read.
     """
-    checked = raw.join(check_rules(raw), ["deal_name", "rule_no"], "left")
     column, op = strip(F.col("column_name")), strip(F.col("operator"))
     conn = F.upper(strip(F.col("logical_operator")))
-    rows = checked.select(
+    rows = raw.select(
         "deal_name",
         "rule_no",
-        "reason",
+        rule_problem(raw).alias("reason"),
         column.alias("column_name"),
         F.upper(op).alias("operator"),
         strip(F.col("value")).alias("value"),
@@ -189,6 +207,12 @@ def _num_lit(d: Decimal, is_float: bool) -> Column:
     return F.lit(float(d)) if is_float else F.lit(d)
 
 
+# Compiled predicates are plain expression trees. Building one costs many calls
+# into the JVM, so each is built once per distinct condition, rule set and mode
+# and reused by every later job and micro-batch.
+
+
+@lru_cache(maxsize=4096)
 def condition(cond: Condition, mode: str = EXACT) -> Column:
     """The predicate of one rule row; null when the column value is null."""
     name, op, value = cond.column_name, cond.operator, cond.value
@@ -230,12 +254,14 @@ def condition(cond: Condition, mode: str = EXACT) -> Column:
     raise RuleSetError(f"unknown operator {op!r}")
 
 
+@lru_cache(maxsize=4096)
 def holds(cond: Condition, mode: str = EXACT) -> Column:
     """The condition with null folded to false (a null value fails)."""
     return F.coalesce(condition(cond, mode), F.lit(False))
 
 
-def deal_predicate(conds, mode: str = EXACT, or_logic: bool = False) -> Column:
+@lru_cache(maxsize=1024)
+def deal_predicate(conds: tuple, mode: str = EXACT, or_logic: bool = False) -> Column:
     """True when a row belongs to the deal.
 
     Without ``or_logic`` every condition must hold. With it, the rows split
@@ -255,6 +281,7 @@ def deal_predicate(conds, mode: str = EXACT, or_logic: bool = False) -> Column:
     return reduce(or_, [reduce(and_, [holds(c, mode) for c in g]) for g in groups])
 
 
+@lru_cache(maxsize=32)
 def any_deal(rules: RuleSet, mode: str = EXACT, or_logic: bool = False) -> Column:
     """True when a row matches at least one deal (a filter Spark can push down)."""
     if not rules.deals:
@@ -262,6 +289,7 @@ def any_deal(rules: RuleSet, mode: str = EXACT, or_logic: bool = False) -> Colum
     return reduce(or_, [deal_predicate(c, mode, or_logic) for c in rules.deals.values()])
 
 
+@lru_cache(maxsize=32)
 def deal_array(rules: RuleSet, mode: str = EXACT, or_logic: bool = False) -> Column:
     """Sorted array of the names of every deal a row matches (empty if none)."""
     if not rules.deals:

@@ -31,13 +31,16 @@ def write_landing(df: DataFrame, root: str, batch_id: str) -> None:
 
     Only the (batch, deal) partitions present in ``df`` are replaced, so
     re-sending a batch leaves the table as one copy of it, and a backfill of
-    some deals replaces exactly those deals' backfill rows.
+    some deals replaces exactly those deals' backfill rows. Rows are
+    rebalanced on the partition columns: adaptive execution packs small deals
+    into few files and splits a deal holding a large share of rows over
+    several tasks.
     """
     (
         df.select(*LANDING_COLUMNS)
         .withColumn(BATCH_COLUMN, F.lit(batch_id))
         .withColumn(DEAL_PARTITION, F.col("deal_name"))
-        .repartition(BATCH_COLUMN, DEAL_PARTITION, "product_base_id")
+        .hint("rebalance", BATCH_COLUMN, DEAL_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN, DEAL_PARTITION)

@@ -39,12 +39,21 @@ COMMITS = T.StructType(
 
 
 class OffsetRangeConsumer:
-    def __init__(self, spark: SparkSession, topic: DataFrame, commits_path: str, group_id: str, max_per_partition: int = 1000):
+    def __init__(
+        self,
+        spark: SparkSession,
+        topic: DataFrame,
+        commits_path: str,
+        group_id: str,
+        max_per_partition: int = 1000,
+        spread_above: int = 2_000,
+    ):
         self.spark = spark
         self.topic = topic
         self.commits_path = commits_path
         self.group_id = group_id
         self.max_per_partition = max_per_partition
+        self.spread_above = spread_above
 
     def commits(self) -> DataFrame:
         return read_optional(self.spark, self.commits_path, COMMITS).where(F.col("group_id") == self.group_id)
@@ -81,7 +90,8 @@ class OffsetRangeConsumer:
                 [(F.col("partition") == p) & (F.col("offset") >= pos[p]) & (F.col("offset") < stops[p]) for p in open_parts],
             )
             batch = self.topic.where(in_range)
-            writer.write_batch(batch, seq + 1)
+            span = sum(stops[p] - pos[p] for p in open_parts)
+            writer.write_batch(batch, seq + 1, spread=span > self.spread_above)
             now = dt.datetime.now(dt.timezone.utc)
             self.spark.createDataFrame(
                 [(self.group_id, seq + 1, p, stops[p], now) for p in open_parts], COMMITS
