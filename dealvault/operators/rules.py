@@ -283,10 +283,22 @@ def deal_predicate(conds: tuple, mode: str = EXACT, or_logic: bool = False) -> C
 
 @lru_cache(maxsize=32)
 def any_deal(rules: RuleSet, mode: str = EXACT, or_logic: bool = False) -> Column:
-    """True when a row matches at least one deal (a filter Spark can push down)."""
+    """True when a row matches at least one deal, null or false otherwise.
+
+    Meant for ``where`` and ``when``, where null counts as false: the
+    conditions are used as they are (not null-folded), so plain comparisons
+    such as ``category = 'x'`` or ``price > 100`` stay visible to Parquet
+    filter push-down.
+    """
     if not rules.deals:
         return F.lit(False)
-    return reduce(or_, [deal_predicate(c, mode, or_logic) for c in rules.deals.values()])
+    per_deal = []
+    for conds in rules.deals.values():
+        if or_logic:
+            per_deal.append(deal_predicate(conds, mode, True))
+        else:
+            per_deal.append(reduce(and_, [condition(c, mode) for c in conds]))
+    return reduce(or_, per_deal)
 
 
 @lru_cache(maxsize=32)
