@@ -44,9 +44,15 @@ def present(obj: Column, name: str) -> Column:
 
 
 def non_empty_object(obj: Column, name: str) -> Column:
-    """The field is a JSON object with at least one member."""
-    k = kind(obj, name)
-    return F.coalesce(k.startswith("OBJECT<") & (k != "OBJECT<>"), F.lit(False))
+    """The field is a JSON object with at least one member (anything else reads as no map)."""
+    members = F.try_variant_get(obj, f"$.{name}", "map<string,variant>")
+    return F.coalesce(F.size(members) > 0, F.lit(False))
+
+
+def fields_of(obj: Column, names: list[str]) -> Column:
+    """The named members of a JSON object as a struct of VARIANT values in one
+    lookup (absent members are null, other members are ignored)."""
+    return F.try_variant_get(obj, "$", "struct<" + ",".join(f"`{n}`:variant" for n in names) + ">")
 
 
 def integer(obj: Column, name: str) -> Column:

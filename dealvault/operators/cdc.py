@@ -84,7 +84,12 @@ def _route_columns() -> dict:
 
 @cache
 def _field_columns() -> dict:
-    return {f"f_{n}": J.get(F.col("image"), n) for n in IMAGE_FIELDS}
+    return {"fields": J.fields_of(F.col("image"), IMAGE_FIELDS)}
+
+
+@cache
+def _flat_fields() -> list:
+    return [F.col(f"fields.{n}").alias(f"f_{n}") for n in IMAGE_FIELDS]
 
 
 @cache
@@ -100,7 +105,8 @@ def route(decoded: DataFrame) -> DataFrame:
     """
     with_image = computed_once(decoded, _route_columns())
     with_fields = computed_once(with_image.drop("envelope"), _field_columns())
-    return computed_once(with_fields, _id_column())
+    flat = with_fields.select(F.col("*"), *_flat_fields()).drop("fields")
+    return computed_once(flat, _id_column())
 
 
 @cache
