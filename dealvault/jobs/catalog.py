@@ -91,4 +91,6 @@ JOBS = {
     "incremental_materialize": vault_jobs.incremental_materialize,
     "staging_append": load_jobs.staging_append,
     "vault_row_counts": vault_jobs.vault_row_counts,
+    "deal_entries_per_month": vault_jobs.deal_entries_per_month,
+    "feed_freshness": feed_jobs.feed_freshness,
 }

@@ -213,3 +213,16 @@ def feed_rate_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages(spark, tables_dir).groupBy(w.alias("w"), "partition").agg(F.count(F.lit(1)).alias("n")).select(
         F.col("w.start").alias("window_start"), "partition", "n"
     )
+
+
+def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: newest message time, newest change time carried by
+    a valid image, and the lag between them in seconds, to spot a stalled or
+    lagging producer."""
+    rec = change_records(spark, tables_dir)
+    per = rec.groupBy("partition").agg(
+        F.max("timestamp").alias("newest_message"), F.max("change_timestamp").alias("newest_change")
+    )
+    return per.withColumn(
+        "lag_seconds", F.unix_seconds("newest_message") - F.unix_seconds("newest_change")
+    )

@@ -195,7 +195,13 @@ QUARANTINE_REPORT = f"""WITH {FEED}
 SELECT partition, "offset", key, value, CAST("timestamp" AS TIMESTAMP) AS "timestamp", outcome AS reason
 FROM classified WHERE outcome NOT IN ('valid', 'tombstone')"""
 
+FEED_FRESHNESS = f"""WITH {FEED}
+SELECT partition, max(CAST("timestamp" AS TIMESTAMP)) AS newest_message, max(change_ts) AS newest_change,
+       CAST(epoch(max(CAST("timestamp" AS TIMESTAMP))) - epoch(max(change_ts)) AS BIGINT) AS lag_seconds
+FROM records GROUP BY partition"""
+
 REFERENCE = {
+    "feed_freshness": FEED_FRESHNESS,
     "quarantine_report": QUARANTINE_REPORT,
     "cdc_decode": CDC_DECODE,
     "cdc_route": CDC_ROUTE,

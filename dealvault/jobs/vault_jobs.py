@@ -268,3 +268,21 @@ def deal_exits(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = V.stg_product_deals(rows).where(F.col("deal_name").isNotNull()).select("product_base_id", "deal_name").distinct()
     joined = pairs.join(tagged.select("product_base_id", "deals"), "product_base_id", "inner")
     return joined.where(~F.array_contains("deals", F.col("deal_name"))).select("product_base_id", "deal_name")
+
+
+def deal_entries_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products newly linked to each deal, per month of their first load.
+
+    Read from the link (first load of each product-deal pair) and the deal hub,
+    after a full load: how fast each segment grows.
+    """
+    rows = landing(spark, tables_dir)
+    stg_deals = V.stg_product_deals(rows)
+    link = V.link_product_deal(stg_deals)
+    deals = V.hub_deal(stg_deals).select("deal_hash_key", F.col("deal_business_key").alias("deal_name"))
+    month = F.date_format("load_date", "yyyy-MM")
+    return (
+        link.join(deals, "deal_hash_key", "inner")
+        .groupBy("deal_name", month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("n_new_products"))
+    )
