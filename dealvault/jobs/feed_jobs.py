@@ -56,7 +56,7 @@ def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message the feed rejects, with its reason and raw key and value.
 
     The same rows the streaming feed writes to its quarantine table; a
-    reviewer can fix and replay them.
+    data steward can fix and replay them.
     """
     return feed.quarantine(messages(spark, tables_dir))
 
