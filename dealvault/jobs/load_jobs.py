@@ -286,7 +286,11 @@ def envelope_json(log: DataFrame) -> DataFrame:
 
 
 def change_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Serialise the change log as messages and write them to a topic folder."""
+    """Serialise the change log as messages and write them to a topic folder.
+
+    ``dealvault.streaming.topic.publish_kafka`` sends the same messages to a
+    Kafka topic instead.
+    """
     path = os.path.join(fresh_dir(spark, "publish"), "topic")
     envelope_json(table(spark, tables_dir, "product_changes_log")).write.mode("append").parquet(path)
     return spark.read.schema("key string, value string").parquet(path)
