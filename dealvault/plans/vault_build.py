@@ -33,10 +33,10 @@ def table_path(vault_root: str, name: str) -> str:
     return os.path.join(vault_root, name)
 
 
-def candidates(landing: DataFrame) -> dict[str, DataFrame]:
+def candidates(landing: DataFrame, stg: DataFrame | None = None, stg_deals: DataFrame | None = None) -> dict[str, DataFrame]:
     """Rows each insert-only target would hold if built from ``landing`` alone."""
-    stg = V.stg_product(landing)
-    stg_deals = V.stg_product_deals(landing)
+    stg = V.stg_product(landing) if stg is None else stg
+    stg_deals = V.stg_product_deals(landing) if stg_deals is None else stg_deals
     return {
         "hub_product": V.hub_product(stg),
         "hub_deal": V.hub_deal(stg_deals),
@@ -71,12 +71,20 @@ def load_increment(
 def refresh(spark: SparkSession, landing: DataFrame, vault_root: str) -> DataFrame:
     """Load every vault table from ``landing`` in order and rebuild the history.
 
-    Returns the stored history rows.
+    The two staging views feed two targets each, so they are kept in memory
+    (spilling to disk) for the length of the load. Returns the stored history
+    rows.
     """
     checkpoint_root(spark)
-    built = candidates(landing)
-    for name in TABLE_ORDER:
-        load_increment(spark, built[name], vault_root, name, return_delta=False)
+    stg = V.stg_product(landing).persist()
+    stg_deals = V.stg_product_deals(landing).persist()
+    try:
+        built = candidates(landing, stg, stg_deals)
+        for name in TABLE_ORDER:
+            load_increment(spark, built[name], vault_root, name, return_delta=False)
+    finally:
+        stg.unpersist()
+        stg_deals.unpersist()
     sat = read_target(spark, vault_root, "sat_product_current", built["sat_product_current"].schema)
     return rebuild_history(spark, sat, vault_root)
 
