@@ -16,6 +16,7 @@ from dealvault.operators import rules as R
 from dealvault.operators.versions import pick_per_key
 from dealvault.schemas import BUSINESS_COLUMNS, LANDING, LANDING_COLUMNS, PRODUCTS, SOURCE_BACKFILL
 from dealvault.sources import sinks
+from dealvault.sources.tables import read_optional
 
 DEFAULT_LOAD_TIME = "2025-01-01 00:00:00"
 # Tie-break of source versions after updated_at: digest, then table order.
@@ -111,7 +112,6 @@ def backfill_named(
     if landing_root is None:
         return rows
     sinks.write_landing(rows, landing_root, sinks.BACKFILL_BATCH)
-    landed = sinks.read_landing(spark, landing_root, with_batch=True)
-    return landed.where(
-        (F.col(sinks.BATCH_COLUMN) == sinks.BACKFILL_BATCH) & F.col("deal_name").isin(*chosen.names)
-    ).drop(sinks.BATCH_COLUMN)
+    stored = read_optional(spark, landing_root, sinks.LANDING_STORED)
+    chosen_parts = (F.col(sinks.BATCH_COLUMN) == sinks.BACKFILL_BATCH) & F.col(sinks.DEAL_PARTITION).isin(*chosen.names)
+    return stored.where(chosen_parts).select(*LANDING_COLUMNS)
