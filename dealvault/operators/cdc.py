@@ -79,34 +79,21 @@ def _route_columns() -> dict:
     )
     env = F.col("envelope")
     image = F.when(side == "before", J.get(env, "before")).when(side == "after", J.get(env, "after"))
-    return {"side": side, "image": image}
+    return {"side": side, "fields": J.fields_of(image, IMAGE_FIELDS)}
 
 
-@cache
-def _field_columns() -> dict:
-    return {"fields": J.fields_of(F.col("image"), IMAGE_FIELDS)}
-
-
-@cache
-def _flat_fields() -> list:
-    return [F.col(f"fields.{n}").alias(f"f_{n}") for n in IMAGE_FIELDS]
-
-
-@cache
-def _id_column() -> dict:
-    return {"product_base_id": J.integer_value(F.col("f_product_base_id"))}
+def _f(name: str) -> Column:
+    """Raw VARIANT value of an image field (a member of the ``fields`` struct)."""
+    return F.col("fields").getField(name)
 
 
 def route(decoded: DataFrame) -> DataFrame:
     """Choose the image: ``before`` for deletes, ``after`` for c, u, r; else no side.
 
-    Adds ``side``, the image's raw fields (``f_<name>``, VARIANT) and
-    ``product_base_id`` of the image when it is an integer (0 included).
+    Adds ``side`` and ``fields``, the image's members as a struct of raw
+    VARIANT values (the envelope itself is dropped).
     """
-    with_image = computed_once(decoded, _route_columns())
-    with_fields = computed_once(with_image.drop("envelope"), _field_columns())
-    flat = with_fields.select(F.col("*"), *_flat_fields()).drop("fields")
-    return computed_once(flat, _id_column())
+    return computed_once(decoded, _route_columns()).drop("envelope")
 
 
 @cache
@@ -114,7 +101,7 @@ def required_reason() -> Column:
     """``missing_<field>`` for the first required field that is absent or null."""
     out = None
     for name in REQUIRED_FIELDS:
-        out = (F.when if out is None else out.when)(~J.present_value(F.col(f"f_{name}")), F.lit(f"missing_{name}"))
+        out = (F.when if out is None else out.when)(~J.present_value(_f(name)), F.lit(f"missing_{name}"))
     return out
 
 
@@ -127,12 +114,16 @@ def type_reason() -> Column:
 
 
 def validate(routed: DataFrame) -> DataFrame:
-    """Add the typed fields, ``required_reason`` and ``type_reason`` (null for a valid image)."""
-    typed = computed_once(routed, {c: e for c, e in typed_image().items() if c != "product_base_id"})
-    req = required_reason()
-    return computed_once(
-        typed, {"required_reason": req, "type_reason": F.when(req.isNull(), type_reason())}
-    )
+    """Add the typed fields (``product_base_id`` included), ``required_reason``
+    and ``type_reason`` (both null for a valid image)."""
+    typed = computed_once(routed, typed_image())
+    return typed.withColumns(_reasons())
+
+
+@cache
+def _reasons() -> dict:
+    req = F.when(F.col("side") == "after", required_reason())
+    return {"required_reason": req, "type_reason": F.when((F.col("side") == "after") & req.isNull(), type_reason())}
 
 
 def classify(messages: DataFrame) -> DataFrame:
@@ -142,12 +133,13 @@ def classify(messages: DataFrame) -> DataFrame:
     ``unknown_op``, ``empty_image``, ``tombstone``, a validation reason, or
     ``valid``.
     """
-    df = validate(route(decode(messages)))
-    return computed_once(df, {"outcome": _outcome()})
+    typed = computed_once(route(decode(messages)), typed_image())
+    return computed_once(typed, {**_reasons(), "outcome": _outcome()})
 
 
 @cache
 def _outcome() -> Column:
+    req, bad = _reasons()["required_reason"], _reasons()["type_reason"]
     return (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(~F.col("is_json"), F.lit("bad_json"))
@@ -155,8 +147,8 @@ def _outcome() -> Column:
         .when(F.col("side").isNull(), F.lit("empty_image"))
         .when((F.col("op") == DELETE_OP) & F.col("product_base_id").isNull(), F.lit("empty_image"))
         .when(F.col("op") == DELETE_OP, F.lit("tombstone"))
-        .when(F.col("required_reason").isNotNull(), F.col("required_reason"))
-        .when(F.col("type_reason").isNotNull(), F.col("type_reason"))
+        .when(req.isNotNull(), req)
+        .when(bad.isNotNull(), bad)
         .otherwise(F.lit("valid"))
     )
 
@@ -173,10 +165,7 @@ CLASSIFIED_COLUMNS = (
 def typed_image() -> dict:
     """The 13 business fields of the routed image, typed as the landing table,
     plus ``image_timestamp`` (the image's own change time, null when absent)."""
-
-    def f(name: str) -> Column:
-        return F.col(f"f_{name}")
-
+    f = _f
     out = {}
     for name in BUSINESS_COLUMNS:
         if name == "product_base_id":
