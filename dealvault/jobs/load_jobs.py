@@ -13,7 +13,6 @@ from dealvault.functions import hashing
 from dealvault.jobs.common import LOAD_TIME, rule_set, table
 from dealvault.jobs.rule_jobs import deal_fanout
 from dealvault.operators import rules as R
-from dealvault.operators.versions import pick_per_key
 from dealvault.plans import backfill
 from dealvault.schemas import BUSINESS_COLUMNS, CHANGE_LOG, LANDING, LANDING_COLUMNS, PRODUCTS
 from dealvault.session import fresh_dir

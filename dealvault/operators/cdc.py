@@ -19,7 +19,6 @@ from dealvault.schemas import (
     BUSINESS_COLUMNS,
     LANDING,
     LANDING_COLUMNS,
-    MONEY,
     REQUIRED_FIELDS,
     SOURCE_FEED,
     SOURCE_FEED_DELETE,
@@ -268,6 +267,3 @@ def landing_rows(tagged: DataFrame) -> DataFrame:
     """Landing rows from records fanned out by deal (adds the four hash columns)."""
     return hashing.with_landing_keys(tagged).select(*LANDING_COLUMNS)
 
-
-def money_cast(c: Column) -> Column:
-    return c.cast(MONEY)
