@@ -66,35 +66,48 @@ class OffsetRangeConsumer:
         return seq, {r.partition: r.committed_offset for r in rows}
 
     def run(self, writer: FeedWriter) -> DataFrame:
-        """Drain the topic up to its current end; return the final positions."""
+        """Drain the topic up to its current end; return the final positions.
+
+        A batch covers offsets [position, position + max_per_partition) of each
+        unfinished partition. Offsets are normally dense, so no lookup is
+        needed; only when a whole batch comes back empty (a gap in every open
+        partition) are the positions moved to the next existing offsets.
+        """
         ends = {
             r.partition: (r.first, r.end)
             for r in self.topic.groupBy("partition")
             .agg(F.min("offset").alias("first"), (F.max("offset") + 1).alias("end"))
             .collect()
         }
+        skip_to: dict[int, int] = {}
         while True:
             seq, committed = self.positions()
-            pos = {p: committed.get(p, first) for p, (first, _) in ends.items()}
+            pos = {p: max(committed.get(p, first), skip_to.get(p, first)) for p, (first, _) in ends.items()}
             open_parts = [p for p, (_, end) in ends.items() if pos[p] < end]
             if not open_parts:
                 break
-            ahead = reduce(or_, [(F.col("partition") == p) & (F.col("offset") >= pos[p]) for p in open_parts])
-            starts = {
-                r.partition: r.start
-                for r in self.topic.where(ahead).groupBy("partition").agg(F.min("offset").alias("start")).collect()
-            }
-            stops = {p: min(starts.get(p, ends[p][1]) + self.max_per_partition, ends[p][1]) for p in open_parts}
+            stops = {p: min(pos[p] + self.max_per_partition, ends[p][1]) for p in open_parts}
             in_range = reduce(
                 or_,
                 [(F.col("partition") == p) & (F.col("offset") >= pos[p]) & (F.col("offset") < stops[p]) for p in open_parts],
             )
             batch = self.topic.where(in_range)
             span = sum(stops[p] - pos[p] for p in open_parts)
-            writer.write_batch(batch, seq + 1, spread=span > self.spread_above)
+            landed = writer.write_batch(batch, seq + 1, spread=span > self.spread_above)
+            if landed == 0:
+                skip_to = self._next_offsets(open_parts, stops, ends)
             now = dt.datetime.now(dt.timezone.utc)
             self.spark.createDataFrame(
                 [(self.group_id, seq + 1, p, stops[p], now) for p in open_parts], COMMITS
             ).write.mode("append").parquet(self.commits_path)
         _, final = self.positions()
         return self.spark.createDataFrame(sorted(final.items()), "partition int, committed_offset bigint")
+
+    def _next_offsets(self, parts: list[int], after: dict[int, int], ends: dict) -> dict[int, int]:
+        """The first existing offset at or after ``after`` in each partition (end if none)."""
+        ahead = reduce(or_, [(F.col("partition") == p) & (F.col("offset") >= after[p]) for p in parts])
+        found = {
+            r.partition: r.start
+            for r in self.topic.where(ahead).groupBy("partition").agg(F.min("offset").alias("start")).collect()
+        }
+        return {p: found.get(p, ends[p][1]) for p in parts}
