@@ -82,3 +82,36 @@ def test_rule_values_are_literals(spark):
     products = spark.createDataFrame(rows, schemas.PRODUCTS)
     rules = R.load_rule_set(rules_df(spark, [("P", 1, "product_name", "CONTAINS", "0% off '", "AND")]))
     assert [r.product_base_id for r in R.fan_out(products, rules).collect()] == [1]
+
+
+def test_one_product_in_two_deals(spark):
+    rules = R.load_rule_set(rules_df(spark, [
+        ("Hapas", 1, "brand", "CONTAINS", "Hapas", "AND"),
+        ("Spf", 1, "product_name", "CONTAINS", "spf50", "AND"),
+    ]))
+    products = seed_products(spark).where(F.col("product_base_id") == 1)
+    landing = backfill.backfill_rows(products, rules)
+    stg, stg_deals = V.stg_product(landing), V.stg_product_deals(landing)
+    assert landing.count() == 2
+    assert V.link_product_deal(stg_deals).count() == 2
+    assert V.hub_product(stg).count() == 1
+    assert V.sat_product(stg).count() == 1
+
+
+def test_price_change_adds_a_version_not_keys(spark):
+    from helpers import product_row
+    from dealvault import schemas
+
+    rules = R.load_rule_set(rules_df(spark))
+    first = backfill.backfill_rows(seed_products(spark), rules)
+    changed = spark.createDataFrame(
+        [product_row(1, "Kem chống nắng Hapas SPF50", "Skincare", "Hapas", 4.5, "15000000.00", "300000.00", 60)],
+        schemas.PRODUCTS,
+    )
+    later = backfill.backfill_rows(changed, rules, "2025-02-01 00:00:00")
+    landing = first.unionByName(later)
+    stg, stg_deals = V.stg_product(landing), V.stg_product_deals(landing)
+    assert V.hub_product(stg).count() == 4 and V.link_product_deal(stg_deals).count() == 4
+    hist = H.history(V.sat_product(stg)).where(F.col("product_hash_key") == EXPECTED[1][1]).orderBy("load_date").collect()
+    assert len(hist) == 2
+    assert hist[0].load_end_date == hist[1].load_date and hist[0].is_current == 0 and hist[1].is_current == 1
