@@ -30,7 +30,7 @@ def _seeds(df: DataFrame, tokens: str, *keep: str) -> DataFrame:
     """A row for each window and mask: the kept columns, the window's place ``at`` and its ``seed``."""
     each = df.select(*keep, tokens, F.posexplode(tokens).alias("at", "token")).where(F.col("at") <= F.size(tokens) - SPAN)
     hashes = [F.xxhash64(F.lit(i), *[F.get(tokens, F.col("at") + k) for k in mask]) for i, mask in enumerate(MASKS)]
-    return each.select(*dict.fromkeys([*keep, tokens]), "at", F.explode(F.array(*hashes)).alias("seed"))
+    return each.select(*keep, "at", F.explode(F.array(*hashes)).alias("seed"))
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, least_overlap: float = 0.8, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -42,16 +42,21 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, least_overlap
     """
     items = once(benchmark.select("item_id", "text"), item=_tokens(F.coalesce("text", F.lit("")))).drop("text").where(F.size("item") >= SPAN)
     starts = F.when(F.size("item") <= PASSAGE, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.size("item") - PASSAGE // 2, F.lit(PASSAGE // 2)))
-    passages = items.select("item_id", "item", F.explode(starts).alias("start")).select("item_id", "start", F.slice("item", F.col("start") + 1, PASSAGE).alias("passage"))
-    seeds = _seeds(passages, "passage", "item_id").select("item_id", "passage", F.col("at").alias("place"), "seed")
+    passages = items.select("item_id", "item", F.explode(starts).alias("start")).select("item_id", F.slice("item", F.col("start") + 1, PASSAGE).alias("passage"))
+    passages = passages.select("item_id", "passage", F.xxhash64("passage").alias("part"))
+    seeds = _seeds(passages, "passage", "item_id", "part").withColumnRenamed("at", "place")
     if (items.agg(F.sum(F.size("item"))).first()[0] or 0) <= BROADCAST_TOKENS:
-        seeds = F.broadcast(seeds)
+        seeds, passages = F.broadcast(seeds), F.broadcast(passages)
 
     rows = documents.select(F.col(id_column).alias("id"), content_key(F.col(text)).alias("content"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = once(rows, tokens=_tokens(F.col("text"))).drop("text")
-    hits = _seeds(rows, "tokens", "id", "content").join(seeds, "seed")
-    same = F.filter("passage", lambda token, k: F.get("tokens", F.col("at") - F.col("place") + k) == token)
-    found = hits.select("id", "content", "item_id", (F.size(same) / F.size("passage")).alias("overlap")).where(F.col("overlap") >= least_overlap)
+    hits = _seeds(once(rows, tokens=_tokens(F.col("text"))), "tokens", "id", "content").join(seeds, "seed")
+    hits = hits.select(F.col("id").alias("id2"), F.col("content").alias("content2"), "item_id", "part", (F.col("at") - F.col("place")).alias("start")).distinct()
+
+    # Only texts with a hit are read again, for the words around it.
+    both = rows.join(hits, F.col("id").eqNullSafe(F.col("id2")) & (F.col("content") == F.col("content2"))).join(passages, ["item_id", "part"])
+    both = once(both.select("id", "content", "item_id", "start", "passage", "text"), tokens=_tokens(F.col("text"))).drop("text")
+    same = F.filter("passage", lambda token, k: F.get("tokens", F.col("start") + k) == token)
+    found = both.select("id", "content", "item_id", (F.size(same) / F.size("passage")).alias("overlap")).where(F.col("overlap") >= least_overlap)
     return found.groupBy("id", "content", "item_id").agg(F.max("overlap").alias("overlap")).withColumnRenamed("id", id_column)
 
 
