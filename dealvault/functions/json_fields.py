@@ -24,8 +24,16 @@ def parse(value: Column) -> Column:
 
 
 def is_object_text(value: Column, parsed: Column) -> Column:
-    """True when the whole text parses as a single JSON object."""
-    return parsed.isNotNull() & value.rlike(JSON_OBJECT_TEXT)
+    """True when the whole text is a single JSON object.
+
+    Parsing stops after the first value and ignores what follows. Inside
+    brackets a second value or other text shows up, unless it closes the
+    bracket itself; inside an object that fails in turn.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    closed = ~value.contains("]") | F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
+    return parsed.isNotNull() & value.rlike(JSON_OBJECT_TEXT) & alone & closed
 
 
 def get(obj: Column, name: str, type_: str = "variant") -> Column:

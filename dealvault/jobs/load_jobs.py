@@ -14,9 +14,10 @@ from dealvault.jobs.common import LOAD_TIME, rule_set, table
 from dealvault.jobs.rule_jobs import deal_fanout
 from dealvault.operators import rules as R
 from dealvault.plans import backfill
-from dealvault.schemas import BUSINESS_COLUMNS, CHANGE_LOG, LANDING, LANDING_COLUMNS, PRODUCTS
-from dealvault.session import fresh_dir
+from dealvault.schemas import BUSINESS_COLUMNS, CHANGE_LOG, LANDING, LANDING_COLUMNS, LOADED_DEALS, PRODUCTS
+from dealvault.session import fresh_dir, prepare
 from dealvault.sources import sinks
+from dealvault.sources.tables import read_optional, table_path
 
 POLL_FROM = "2025-03-01 00:00:00"
 POLL_TO = "2025-03-08 00:00:00"
@@ -30,7 +31,7 @@ def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         table(spark, tables_dir, "products"),
         table(spark, tables_dir, "deal_rules"),
-        table(spark, tables_dir, "loaded_deals"),
+        loaded_deals(spark, tables_dir),
         LOAD_TIME,
         landing_root,
     )
@@ -51,7 +52,7 @@ def staging_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the initial-load rows to an empty landing table partitioned by
     deal, send the same batch again, and read the table back."""
     rules = rule_set(spark, tables_dir)
-    names = [r.deal_name for r in backfill.new_deals(spark, rules, table(spark, tables_dir, "loaded_deals")).collect()]
+    names = [r.deal_name for r in backfill.new_deals(spark, rules, loaded_deals(spark, tables_dir)).collect()]
     rows = backfill.backfill_rows(table(spark, tables_dir, "products"), rules.only(names), LOAD_TIME)
     landing_root = os.path.join(fresh_dir(spark, "staging"), "landing")
     batch = rows.checkpoint(eager=True)
@@ -60,18 +61,23 @@ def staging_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_landing(spark, landing_root)
 
 
+def loaded_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deal hub of earlier loads; empty before the first one."""
+    return read_optional(prepare(spark), table_path(tables_dir, "loaded_deals"), LOADED_DEALS)
+
+
 def lineage_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every source row with the run's load time and record source."""
     return backfill.stamp(table(spark, tables_dir, "products").select(*BUSINESS_COLUMNS), LOAD_TIME)
 
 
 def existing_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return backfill.existing_deals(table(spark, tables_dir, "loaded_deals"))
+    return backfill.existing_deals(loaded_deals(spark, tables_dir))
 
 
 def new_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = rule_set(spark, tables_dir)
-    return backfill.new_deals(spark, rules, table(spark, tables_dir, "loaded_deals"))
+    return backfill.new_deals(spark, rules, loaded_deals(spark, tables_dir))
 
 
 def product_hash_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +130,7 @@ def hash_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     names = (
         backfill.configured_deals(spark, rule_set(spark, tables_dir))
-        .unionByName(table(spark, tables_dir, "loaded_deals").select("deal_name"))
+        .unionByName(loaded_deals(spark, tables_dir).select("deal_name"))
         .where(F.col("deal_name").isNotNull())
         .distinct()
     )

@@ -26,6 +26,14 @@ from dealvault.sources import sinks
 AS_OF = "2025-04-01 00:00:00"
 
 
+def _loaded_twice(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """The insert-only target after two loads of the same rows; the second appends nothing."""
+    root = fresh_dir(spark, name)
+    for _ in range(2):
+        vault_build.load_increment(spark, rows, root, name, return_delta=False)
+    return vault_build.read_target(spark, root, name, rows.schema)
+
+
 def stg_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.stg_product(landing(spark, tables_dir, materialize=False))
 
@@ -35,23 +43,23 @@ def stg_product_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hub_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.hub_product(stg_product(spark, tables_dir))
+    return _loaded_twice(spark, V.hub_product(stg_product(spark, tables_dir)), "hub_product")
 
 
 def hub_deal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.hub_deal(stg_product_deals(spark, tables_dir))
+    return _loaded_twice(spark, V.hub_deal(stg_product_deals(spark, tables_dir)), "hub_deal")
 
 
 def link_product_deal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.link_product_deal(stg_product_deals(spark, tables_dir))
+    return _loaded_twice(spark, V.link_product_deal(stg_product_deals(spark, tables_dir)), "link_product_deal")
 
 
 def sat_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return satellite(spark, tables_dir)
+    return _loaded_twice(spark, satellite(spark, tables_dir), "sat_product_current")
 
 
 def sat_product_deal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.sat_product_deal(landing(spark, tables_dir, materialize=False))
+    return _loaded_twice(spark, V.sat_product_deal(landing(spark, tables_dir, materialize=False)), "sat_product_deal_current")
 
 
 def rows_per_deal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +77,7 @@ def next_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sat_product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.history(satellite(spark, tables_dir))
+    return vault_build.rebuild_history(spark, satellite(spark, tables_dir), fresh_dir(spark, "history"))
 
 
 def satellite_collapse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,29 +241,15 @@ def top_products_per_deal(spark: SparkSession, tables_dir: str, top: int = 5, sa
     return ranked.where(F.col("rank") <= top).select("deal_name", F.col("rank").cast("int"), "product_base_id", "revenue")
 
 
-def distinct_products_per_deal_approx(
-    spark: SparkSession, tables_dir: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
+def distinct_products_per_deal_approx(spark: SparkSession, tables_dir: str, lg_entries: int = 14) -> DataFrame:
     """Estimated distinct products landed per deal.
 
-    Every deal gets a HyperLogLog++ estimate (mergeable, partial-aggregated).
-    Small counts must be exact, and a sketch can collide even there, so the
-    deals whose estimate is under ``exact_below`` are counted exactly over
-    their own rows only: a distinct count on a small slice.
+    One theta sketch for each deal: mergeable, exact up to its 2**lg_entries
+    entries, and within about 1% beyond.
     """
-    rows = landing(spark, tables_dir)
-    est = rows.groupBy("deal_name").agg(F.approx_count_distinct("product_base_id", rsd).alias("est"))
-    small = [r.deal_name for r in est.where(F.col("est") < exact_below).collect()]
-    exact = (
-        rows.where(F.col("deal_name").isin(*small))
-        .select("deal_name", "product_base_id")
-        .distinct()
-        .groupBy("deal_name")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, "deal_name", "left").select(
-        "deal_name", F.coalesce("exact", "est").cast("double").alias("n_products_est")
-    )
+    rows = landing(spark, tables_dir, materialize=False)
+    sketch = F.theta_sketch_agg("product_base_id", lg_entries)
+    return rows.groupBy("deal_name").agg(F.theta_sketch_estimate(sketch).cast("double").alias("n_products_est"))
 
 
 def deal_exits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,18 +265,8 @@ def deal_exits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deal_entries_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Products newly linked to each deal, per month of their first load.
-
-    Read from the link (first load of each product-deal pair) and the deal hub,
-    after a full load: how fast each segment grows.
-    """
-    rows = landing(spark, tables_dir)
-    stg_deals = V.stg_product_deals(rows)
-    link = V.link_product_deal(stg_deals)
-    deals = V.hub_deal(stg_deals).select("deal_hash_key", F.col("deal_business_key").alias("deal_name"))
-    month = F.date_format("load_date", "yyyy-MM")
-    return (
-        link.join(deals, "deal_hash_key", "inner")
-        .groupBy("deal_name", month.alias("month"))
-        .agg(F.count(F.lit(1)).alias("n_new_products"))
-    )
+    """Products that entered each deal, per month of the pair's first landing row: how fast each segment grows."""
+    rows = landing(spark, tables_dir, materialize=False).where(F.col("deal_name").isNotNull())
+    first = rows.groupBy("product_base_id", "deal_name").agg(F.min("load_date").alias("entered"))
+    month = F.date_format("entered", "yyyy-MM")
+    return first.groupBy("deal_name", month.alias("month")).agg(F.count(F.lit(1)).alias("n_new_products"))

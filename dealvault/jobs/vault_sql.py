@@ -194,8 +194,8 @@ STREAM_ROWS_PER_DEAL = f"WITH {LANDING} SELECT deal_name, CAST(count(*) AS BIGIN
 MICROBATCH_COMMIT = """SELECT partition, max("offset") + 1 AS committed_offset FROM change_messages GROUP BY partition"""
 
 DEAL_ENTRIES_PER_MONTH = f"""WITH {VAULT}
-SELECT d.deal_business_key AS deal_name, strftime(l.load_date, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS n_new_products
-FROM link_product_deal l JOIN hub_deal d ON d.deal_hash_key = l.deal_hash_key
+SELECT deal_name, strftime(entered, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS n_new_products
+FROM (SELECT product_base_id, deal_name, min(load_date) AS entered FROM l WHERE deal_name IS NOT NULL GROUP BY ALL)
 GROUP BY 1, 2"""
 
 REFERENCE = {

@@ -167,7 +167,7 @@ def load_rule_set(raw: DataFrame) -> RuleSet:
     ).collect()
     errors = [r for r in rows if r.reason is not None and r.reason not in ("missing_column", "missing_operator")]
     if errors:
-        listed = ", ".join(f"{r.deal_name!r}#{r.rule_no}: {r.reason}" for r in errors[:20])
+        listed = ", ".join(f"{r.deal_name!r}#{r.rule_no}: {r.reason}" for r in errors)
         raise RuleSetError(f"rule set refused ({len(errors)} problems): {listed}")
     deals: dict = {}
     for r in rows:
@@ -230,7 +230,9 @@ def condition(cond: Condition, mode: str = EXACT) -> Column:
         target = _num_lit(_dec(value), is_float)
         if op == "EQUALS":
             return num == target
-        return num > target if op == "GREATER_THAN" else num < target
+        if op == "LESS_THAN":
+            return num < target
+        return (num > target) & ~F.isnan(num) if is_float else num > target  # Spark ranks NaN highest
     text = F.col(name).cast("string")
     if mode == CASEFOLD:
         text, fold = F.lower(text), str.lower

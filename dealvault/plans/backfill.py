@@ -111,7 +111,7 @@ def backfill_named(
     rows = backfill_rows(products, chosen, load_time)
     if landing_root is None:
         return rows
-    sinks.write_landing(rows, landing_root, sinks.BACKFILL_BATCH)
+    sinks.write_backfill(rows, landing_root, chosen.names)
     stored = read_optional(spark, landing_root, sinks.LANDING_STORED)
     chosen_parts = (F.col(sinks.BATCH_COLUMN) == sinks.BACKFILL_BATCH) & F.col(sinks.DEAL_PARTITION).isin(*chosen.names)
     return stored.where(chosen_parts).select(*LANDING_COLUMNS)

@@ -1,9 +1,9 @@
 """Table sinks: landing batches, insert-only appends and full rebuilds.
 
 Parquet has no multi-table transaction, so every write is made safe to
-repeat: a landing batch overwrites exactly its own partitions, vault appends
-are anti-joined against their target first, and derived tables are replaced
-whole.
+repeat: a batch replaces all that an earlier attempt of it left, a backfill
+replaces the rows of its deals, vault appends are anti-joined against their
+target first, and derived tables are replaced whole.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealvault.schemas import LANDING, LANDING_COLUMNS
-from dealvault.sources.tables import read_optional
+from dealvault.sources.tables import exists, read_optional
 
 BATCH_COLUMN = "batch_id"
 # Landing files are partitioned on a copy of the deal name; the name itself
@@ -26,26 +26,48 @@ LANDING_STORED = T.StructType(
 BACKFILL_BATCH = "backfill"
 
 
+def replace_batch(df: DataFrame, root: str, batch_id: str, *partition_by: str) -> None:
+    """Write a batch as the folder ``batch_id=<id>``, in place of all that an earlier attempt left there.
+
+    Rows are rebalanced on the partition columns: adaptive execution packs
+    small partitions into few files and splits large ones over several tasks.
+    """
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(
+        f"{root}/{BATCH_COLUMN}={batch_id}"
+    )
+
+
 def write_landing(df: DataFrame, root: str, batch_id: str) -> None:
-    """Write one landing batch under ``batch_id=<id>/deal_partition=<deal>``.
-
-    Only the (batch, deal) partitions present in ``df`` are replaced, so
-    re-sending a batch leaves the table as one copy of it, and a backfill of
-    some deals replaces exactly those deals' backfill rows. Rows are
-    rebalanced on the partition columns: adaptive execution packs small deals
-    into few files and splits a deal holding a large share of rows over
-    several tasks.
+    """Write one landing batch under ``batch_id=<id>/deal_partition=<deal>``; a re-sent batch replaces the old one whole."""
+    rows = df.select(*LANDING_COLUMNS).withColumn(DEAL_PARTITION, F.col("deal_name"))
+    replace_batch(rows, root, batch_id, DEAL_PARTITION)
+
+
+def write_backfill(df: DataFrame, root: str, deals: list[str]) -> None:
+    """Replace the backfill rows of the named deals; other deals keep theirs.
+
+    A named deal without a row in ``df`` (its rules match nothing any more)
+    ends up empty.
     """
+    folder = f"{root}/{BATCH_COLUMN}={BACKFILL_BATCH}"
+    rows = df.select(*LANDING_COLUMNS).persist()  # spills to disk; the deal names are read off it below
     (
-        df.select(*LANDING_COLUMNS)
-        .withColumn(BATCH_COLUMN, F.lit(batch_id))
-        .withColumn(DEAL_PARTITION, F.col("deal_name"))
-        .hint("rebalance", BATCH_COLUMN, DEAL_PARTITION)
+        rows.withColumn(DEAL_PARTITION, F.col("deal_name"))
+        .hint("rebalance", DEAL_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN, DEAL_PARTITION)
-        .parquet(root)
+        .partitionBy(DEAL_PARTITION)
+        .parquet(folder)
     )
+    spark = df.sparkSession
+    names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    written = {r.deal_name for r in rows.select("deal_name").distinct().collect()}
+    rows.unpersist()
+    for deal in sorted(set(deals) - written):
+        path = f"{folder}/{names.getPartitionPathString(DEAL_PARTITION, deal)}"
+        if exists(spark, path):
+            spark.createDataFrame([], LANDING).write.mode("overwrite").parquet(path)
 
 
 def read_landing(spark: SparkSession, root: str, with_batch: bool = False) -> DataFrame:

@@ -4,9 +4,9 @@ Each round reads, for every topic partition, at most ``max_per_partition``
 messages from the group's committed position, lands them through a
 ``FeedWriter``, and only then appends the new positions to the group's commit
 table. The batch id is the commit sequence number and a batch's offset
-ranges follow from the committed positions alone, so a round retried after
-a failure reads and overwrites exactly the same batch: nothing is lost and
-nothing lands twice. The run stops when every partition reaches the end
+ranges are stored before anything is read, so a round retried after a failure
+reads and overwrites exactly the same batch: nothing is lost and nothing lands
+twice. The run stops when every partition reaches the end
 offsets seen at its start.
 
 Only per-partition offsets (topic metadata) reach the driver. With Kafka the
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealvault.sources.tables import read_optional
+from dealvault.sources.tables import exists, read_optional
 from dealvault.streaming.feed_sink import FeedWriter
 
 COMMITS = T.StructType(
@@ -37,6 +37,8 @@ COMMITS = T.StructType(
     ]
 )
 
+PLAN = "partition int, start long, stop long"
+
 
 class OffsetRangeConsumer:
     def __init__(
@@ -46,14 +48,14 @@ class OffsetRangeConsumer:
         commits_path: str,
         group_id: str,
         max_per_partition: int = 1000,
-        spread_above: int = 2_000,
+        spread: bool = False,
     ):
         self.spark = spark
         self.topic = topic
         self.commits_path = commits_path
         self.group_id = group_id
         self.max_per_partition = max_per_partition
-        self.spread_above = spread_above
+        self.spread = spread  # for batches read from few large files
 
     def commits(self) -> DataFrame:
         return read_optional(self.spark, self.commits_path, COMMITS).where(F.col("group_id") == self.group_id)
@@ -83,17 +85,18 @@ class OffsetRangeConsumer:
         while True:
             seq, committed = self.positions()
             pos = {p: max(committed.get(p, first), skip_to.get(p, first)) for p, (first, _) in ends.items()}
-            open_parts = [p for p, (_, end) in ends.items() if pos[p] < end]
-            if not open_parts:
+            plan = {p: (pos[p], min(pos[p] + self.max_per_partition, end)) for p, (_, end) in ends.items() if pos[p] < end}
+            if not plan:
                 break
-            stops = {p: min(pos[p] + self.max_per_partition, ends[p][1]) for p in open_parts}
+            plan = self._stored_plan(seq + 1, plan)
+            open_parts, stops = list(plan), {p: stop for p, (_, stop) in plan.items()}
+            pos = {p: start for p, (start, _) in plan.items()}
             in_range = reduce(
                 or_,
                 [(F.col("partition") == p) & (F.col("offset") >= pos[p]) & (F.col("offset") < stops[p]) for p in open_parts],
             )
             batch = self.topic.where(in_range)
-            span = sum(stops[p] - pos[p] for p in open_parts)
-            landed = writer.write_batch(batch, seq + 1, spread=span > self.spread_above)
+            landed = writer.write_batch(batch, seq + 1, spread=self.spread)
             if landed == 0:
                 skip_to = self._next_offsets(open_parts, stops, ends)
             now = dt.datetime.now(dt.timezone.utc)
@@ -103,6 +106,15 @@ class OffsetRangeConsumer:
         _, final = self.positions()
         return self.spark.createDataFrame(sorted(final.items()), "partition int, committed_offset bigint")
 
+    def _stored_plan(self, seq: int, plan: dict[int, tuple[int, int]]) -> dict[int, tuple[int, int]]:
+        """The offset ranges of batch ``seq``: those of an earlier attempt if it stored any, else ``plan``."""
+        path = f"{self.commits_path}_planned/{self.group_id}-{seq}"
+        if not exists(self.spark, f"{path}/_SUCCESS"):
+            rows = [(p, start, stop) for p, (start, stop) in plan.items()]
+            self.spark.createDataFrame(rows, PLAN).coalesce(1).write.mode("overwrite").parquet(path)
+            return plan
+        return {r.partition: (r.start, r.stop) for r in self.spark.read.schema(PLAN).parquet(path).collect()}
+
     def _next_offsets(self, parts: list[int], after: dict[int, int], ends: dict) -> dict[int, int]:
         """The first existing offset at or after ``after`` in each partition (end if none)."""
         ahead = reduce(or_, [(F.col("partition") == p) & (F.col("offset") >= after[p]) for p in parts])
