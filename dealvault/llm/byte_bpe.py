@@ -168,7 +168,7 @@ def encode(df: DataFrame, tokens: list[bytes], text: str = "text", keep: list[st
 
         return run
 
-    return add_columns(df, task, [T.StructField("token_ids", T.ArrayType(T.IntegerType()))], text, keep, slice_bytes=24 << 20)
+    return add_columns(df, task, [T.StructField("token_ids", T.ArrayType(T.IntegerType()))], text, keep, slice_bytes=10 << 20)
 
 
 def decode(df: DataFrame, tokens: list[bytes], ids: str = "token_ids", keep: list[str] | None = None) -> DataFrame:
