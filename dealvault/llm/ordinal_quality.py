@@ -71,12 +71,16 @@ def telling(rows: list[np.ndarray], grades: np.ndarray, least: float = 9.0) -> n
     The other weights stay zero; else thousands of neutral words, each a little
     off, would drown the few that matter in a long text.
     """
-    flat, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    seen, chosen = np.bincount(flat, minlength=1 << BITS), np.zeros(1 << BITS, bool)
-    for k in range(int(grades.max())):
-        over = (grades > k) - np.mean(grades > k)
-        error = np.sqrt(seen * np.var(over) * (1 - seen / (len(rows) + 1)) + 1e-9)
-        chosen |= (np.abs(np.bincount(flat, over[owner], 1 << BITS)) > least * error) & (seen >= 5)
+    over = np.array([(grades > k) - np.mean(grades > k) for k in range(int(grades.max()))]).reshape(-1, len(rows))
+    seen, sums = np.zeros(1 << BITS), np.zeros((len(over), 1 << BITS))
+    for row, features in enumerate(rows):  # each has a feature once
+        seen[features] += 1
+        for total, grade in zip(sums, over):
+            total[features] += grade[row]
+    chosen = np.zeros(1 << BITS, bool)
+    for total, grade in zip(sums, over):
+        error = np.sqrt(seen * np.var(grade) * (1 - seen / (len(rows) + 1)) + 1e-9)
+        chosen |= (np.abs(total) > least * error) & (seen >= 5)
     return chosen
 
 
@@ -141,8 +145,8 @@ def fit_ratings(documents: DataFrame, ratings: DataFrame, id_column: str = "doc_
     found = add_columns(rated, task, [T.StructField("features", T.BinaryType())], keep=["grade"]).toArrow()
     if not found.num_rows:
         return OrdinalModel(np.zeros(1 << BITS, np.float32), np.array([-50.0]))
-    order = np.argsort([zlib.crc32(x) for x in found["features"].to_pylist()], kind="stable")
     rows = [np.frombuffer(x, np.int32) for x in found["features"].to_pylist()]
+    order = np.argsort([zlib.crc32(row) for row in rows], kind="stable")
     return fit([rows[i] for i in order], found["grade"].to_numpy()[order])
 
 
