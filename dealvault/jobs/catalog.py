@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dealvault.jobs import feed_jobs, load_jobs, rule_jobs, stream_jobs, vault_jobs
+from dealvault.jobs import feed_jobs, load_jobs, rule_jobs, stream_jobs, vault_jobs, warehouse_jobs
 
 JOBS = {
     "change_stream_read": stream_jobs.change_stream_read,
@@ -93,4 +93,10 @@ JOBS = {
     "vault_row_counts": vault_jobs.vault_row_counts,
     "deal_entries_per_month": vault_jobs.deal_entries_per_month,
     "feed_freshness": feed_jobs.feed_freshness,
+    "warehouse_resume": warehouse_jobs.warehouse_resume,
+    "deal_onboarding": warehouse_jobs.deal_onboarding,
+    "deal_membership_changes": warehouse_jobs.deal_membership_changes,
+    "dim_product_deals": warehouse_jobs.dim_product_deals,
+    "deal_monthly_growth": warehouse_jobs.deal_monthly_growth,
+    "vault_drift": warehouse_jobs.vault_drift,
 }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from dealvault.jobs.common import messages, rule_set, table
 from dealvault.operators import cdc
 from dealvault.operators import rules as R
 from dealvault.plans import feed
+from dealvault.session import fresh_dir
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,10 +49,14 @@ def validate_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages per outcome, rejects and quarantine reasons included."""
+    """Messages per outcome; the rejected ones go to a quarantine table with their reason."""
     rules = rule_set(spark, tables_dir)
-    per_message = feed.outcomes(messages(spark, tables_dir), rules)
-    return per_message.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
+    classified = _classified(spark, tables_dir).select(*cdc.CLASSIFIED_COLUMNS).persist()
+    try:
+        feed.rejects(classified).write.parquet(os.path.join(fresh_dir(spark, "feed-outcomes"), "quarantine"))
+        return feed.outcome_counts(classified, rules).checkpoint(eager=True)
+    finally:
+        classified.unpersist()
 
 
 def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +144,7 @@ def feed_latency_percentiles(spark: SparkSession, tables_dir: str, accuracy: int
 
 def busiest_products(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """The products with the most messages and their share of keyed messages."""
-    keyed = messages(spark, tables_dir).where(F.col("key").rlike(r"^[+-]?[0-9]+$"))
+    keyed = table(spark, tables_dir, "change_messages").where(F.col("key").rlike(r"^[+-]?[0-9]+$"))
     keyed = keyed.select(F.col("key").try_cast("bigint").alias("product_base_id")).where(
         F.col("product_base_id").isNotNull()
     )
@@ -166,7 +173,7 @@ def offset_stats(msgs: DataFrame) -> DataFrame:
 
 def feed_offset_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offsets per topic partition, plus a total row with partition null."""
-    per = offset_stats(messages(spark, tables_dir))
+    per = offset_stats(table(spark, tables_dir, "change_messages"))
     total = per.agg(F.sum("n_messages").alias("n_messages")).select(
         F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("bigint").alias("first_offset"),
@@ -191,7 +198,7 @@ def feed_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     Groups and topic partitions are metadata-sized; every group is paired
     with every partition through a broadcast of the per-partition offsets.
     """
-    stats = offset_stats(messages(spark, tables_dir))
+    stats = offset_stats(table(spark, tables_dir, "change_messages"))
     commits = table(spark, tables_dir, "consumer_commits")
     groups = commits.select("group_id").distinct()
     grid = groups.crossJoin(F.broadcast(stats))
@@ -210,19 +217,21 @@ def feed_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_rate_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per UTC hour and partition (batch form of the windowed stream count)."""
     w = F.window("timestamp", "1 hour")
-    return messages(spark, tables_dir).groupBy(w.alias("w"), "partition").agg(F.count(F.lit(1)).alias("n")).select(
+    return table(spark, tables_dir, "change_messages").groupBy(w.alias("w"), "partition").agg(F.count(F.lit(1)).alias("n")).select(
         F.col("w.start").alias("window_start"), "partition", "n"
     )
 
 
 def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic partition: newest message time, newest change time carried by
-    a valid image, and the lag between them in seconds, to spot a stalled or
-    lagging producer."""
-    rec = change_records(spark, tables_dir)
-    per = rec.groupBy("partition").agg(
-        F.max("timestamp").alias("newest_message"), F.max("change_timestamp").alias("newest_change")
-    )
-    return per.withColumn(
-        "lag_seconds", F.unix_seconds("newest_message") - F.unix_seconds("newest_change")
+    """Per topic partition: its newest message, the newest change time that a valid
+    image carries, and how far that is behind the topic's newest message.
+
+    A producer that stands still falls behind the others. Both the change time
+    and the lag are null where no image has a change time of its own.
+    """
+    own = F.when(F.col("outcome") == "valid", F.col("image_timestamp"))
+    per = _classified(spark, tables_dir).groupBy("partition").agg(
+        F.max("timestamp").alias("newest_message"), F.max(own).alias("newest_change")
     )
+    topic_newest = F.max("newest_message").over(Window.partitionBy())  # one row for each partition of the topic
+    return per.withColumn("lag_seconds", F.unix_seconds(topic_newest) - F.unix_seconds("newest_change"))

@@ -195,10 +195,12 @@ QUARANTINE_REPORT = f"""WITH {FEED}
 SELECT partition, "offset", key, value, CAST("timestamp" AS TIMESTAMP) AS "timestamp", outcome AS reason
 FROM classified WHERE outcome NOT IN ('valid', 'tombstone')"""
 
-FEED_FRESHNESS = f"""WITH {FEED}
-SELECT partition, max(CAST("timestamp" AS TIMESTAMP)) AS newest_message, max(change_ts) AS newest_change,
-       CAST(epoch(max(CAST("timestamp" AS TIMESTAMP))) - epoch(max(change_ts)) AS BIGINT) AS lag_seconds
-FROM records GROUP BY partition"""
+FEED_FRESHNESS = f"""WITH {FEED},
+own AS (SELECT partition, max(image_ts) AS newest_change FROM records GROUP BY partition),
+newest AS (SELECT partition, max(CAST("timestamp" AS TIMESTAMP)) AS newest_message FROM change_messages GROUP BY partition)
+SELECT n.partition, newest_message, newest_change,
+       CAST(epoch((SELECT max(newest_message) FROM newest)) - epoch(newest_change) AS BIGINT) AS lag_seconds
+FROM newest n LEFT JOIN own o ON o.partition = n.partition"""
 
 REFERENCE = {
     "feed_freshness": FEED_FRESHNESS,

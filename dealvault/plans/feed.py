@@ -9,7 +9,7 @@ tombstones. Rejected messages keep their reason for quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealvault.operators import cdc
@@ -37,32 +37,30 @@ def feed_rows(messages: DataFrame, rules: R.RuleSet, include_tombstones: bool =
     return rows.unionByName(cdc.tombstones_as_landing(cdc.delete_records(classified)))
 
 
-def quarantine(messages: DataFrame) -> DataFrame:
-    """Messages that give no landing row for a reason of their own, with the reason."""
-    classified = cdc.classify(messages)
+def rejects(classified: DataFrame) -> DataFrame:
+    """Classified messages that give no landing row for a reason of their own, with the reason."""
     return classified.where(~F.col("outcome").isin("valid", "tombstone")).select(
         "partition", "offset", "key", "value", "timestamp", F.col("outcome").alias("reason")
     )
 
 
-def outcomes(messages: DataFrame, rules: R.RuleSet) -> DataFrame:
-    """The outcome of every message: reject reasons, ``tombstone``,
-    ``duplicate``, ``no_deal`` or ``loaded``; one row per message.
+def quarantine(messages: DataFrame) -> DataFrame:
+    return rejects(cdc.classify(messages))
+
+
+def outcome_counts(classified: DataFrame, rules: R.RuleSet) -> DataFrame:
+    """Messages per outcome: reject reasons, ``tombstone``, ``duplicate``, ``no_deal`` or ``loaded``.
 
-    One shuffle: valid images are grouped by fingerprint, every other message
-    by its own (partition, offset), so rejects never pile into one group.
+    Copies of an image match the same deals, so a count for each fingerprint is
+    enough; a message repeated without end combines before the shuffle.
     """
-    typed = cdc.with_typed(cdc.classify(messages))
     valid = F.col("outcome") == "valid"
-    group = F.when(valid, F.col("image_fingerprint")).otherwise(
-        F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string"))
-    )
-    w = Window.partitionBy(group).orderBy("partition", "offset")
-    ranked = typed.withColumn("_rn", F.row_number().over(w))
-    outcome = (
-        F.when(~valid, F.col("outcome"))
-        .when(F.col("_rn") > 1, F.lit("duplicate"))
-        .when(R.any_deal(rules), F.lit("loaded"))
-        .otherwise(F.lit("no_deal"))
+    others = classified.where(~valid).groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
+    hit = F.coalesce(R.any_deal(rules), F.lit(False))
+    images = cdc.with_typed(classified.where(valid)).groupBy("image_fingerprint").agg(
+        F.max(hit).alias("hit"), F.count(F.lit(1)).alias("copies")
     )
-    return ranked.select("partition", "offset", outcome.alias("outcome"))
+    first = F.struct(F.when(F.col("hit"), "loaded").otherwise("no_deal").alias("outcome"), F.lit(1).cast("long").alias("n"))
+    again = F.struct(F.lit("duplicate").alias("outcome"), (F.col("copies") - 1).alias("n"))
+    counts = images.select(F.inline(F.array(first, again))).groupBy("outcome").agg(F.sum("n").alias("n")).where("n > 0")
+    return others.unionByName(counts)
