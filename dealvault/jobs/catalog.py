@@ -99,4 +99,5 @@ JOBS = {
     "dim_product_deals": warehouse_jobs.dim_product_deals,
     "deal_monthly_growth": warehouse_jobs.deal_monthly_growth,
     "vault_drift": warehouse_jobs.vault_drift,
+    "source_change_sync": warehouse_jobs.source_change_sync,
 }

@@ -13,7 +13,8 @@ from dealvault.functions import hashing
 from dealvault.jobs.common import LOAD_TIME, rule_set, table
 from dealvault.jobs.rule_jobs import deal_fanout
 from dealvault.operators import rules as R
-from dealvault.plans import backfill
+from dealvault.operators.cdc import envelope_json
+from dealvault.plans import backfill, source_sync
 from dealvault.schemas import BUSINESS_COLUMNS, CHANGE_LOG, LANDING, LANDING_COLUMNS, LOADED_DEALS, PRODUCTS
 from dealvault.session import fresh_dir, prepare
 from dealvault.sources import sinks
@@ -250,46 +251,27 @@ def snapshot_handover(spark: SparkSession, tables_dir: str, t0: str = HANDOVER_A
     return snap.unionByName(changes)
 
 
-def poll_changes(log: DataFrame, lo: str, hi: str) -> DataFrame:
-    """Log rows with lo < change_timestamp <= hi (a range Parquet can prune on)."""
-    ts = F.col("change_timestamp")
-    return log.where((ts > F.lit(lo).cast("timestamp")) & (ts <= F.lit(hi).cast("timestamp")))
+def change_log_poll(
+    spark: SparkSession, tables_dir: str, lo: str = POLL_FROM, hi: str = POLL_TO, marks: str | None = None
+) -> DataFrame:
+    """Log rows newer than the last mark, up to ``hi``; the next mark is stored.
 
-
-def change_log_poll(spark: SparkSession, tables_dir: str, lo: str = POLL_FROM, hi: str = POLL_TO) -> DataFrame:
-    """Rows newer than the last mark, up to a new mark; the next mark is stored.
-
-    The next mark is the greatest change time returned, or ``lo`` when the
-    poll returned nothing.
+    The marks are kept in the folder ``marks`` (default: a new one), so the next
+    poll continues there; ``lo`` is the mark of the first poll. The next mark is
+    the greatest change time returned; a poll without rows keeps the last one.
     """
-    rows = poll_changes(table(spark, tables_dir, "product_changes_log"), lo, hi).checkpoint(eager=True)
-    mark = rows.agg(F.coalesce(F.max("change_timestamp"), F.lit(lo).cast("timestamp")).alias("high_water_mark"))
-    mark.write.mode("append").parquet(os.path.join(fresh_dir(spark, "poll"), "marks"))
+    marks = marks or os.path.join(fresh_dir(spark, "poll"), "marks")
+    log = table(spark, tables_dir, "product_changes_log")
+    last = source_sync.read_mark(spark, marks)
+    if last.mark is None:
+        start = spark.range(1).select(F.unix_micros(F.lit(lo).cast("timestamp")).alias("start")).first().start
+        last = source_sync.Mark(mark=start)
+    rows = source_sync.changes_after(log, last.mark, hi).checkpoint(eager=True)
+    newest = source_sync.newest_change(rows)
+    source_sync.store_mark(spark, marks, source_sync.Mark(last.poll + 1, last.mark if newest is None else newest))
     return rows
 
 
-def envelope_json(log: DataFrame) -> DataFrame:
-    """Change-log rows as keyed JSON change messages.
-
-    Deletes carry only the id and change time in ``before``; other operations
-    carry the 13 business fields and the change time in ``after``. Money keeps
-    two decimals, nulls stay JSON null.
-    """
-    ts_text = F.date_format("change_timestamp", "yyyy-MM-dd HH:mm:ss")
-    image = F.struct(*[F.col(c) for c in BUSINESS_COLUMNS], ts_text.alias("change_timestamp"))
-    key_only = F.struct(F.col("product_base_id"), ts_text.alias("change_timestamp"))
-    is_delete = F.col("operation_type") == "d"
-    envelope = F.struct(
-        F.col("operation_type").alias("op"),
-        F.when(is_delete, key_only).alias("before"),
-        F.when(~is_delete, image).alias("after"),
-    )
-    return log.select(
-        F.col("product_base_id").cast("string").alias("key"),
-        F.to_json(envelope, {"ignoreNullFields": "false"}).alias("value"),
-    )
-
-
 def change_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serialise the change log as messages and write them to a topic folder.
 

@@ -10,20 +10,23 @@ from pyspark.sql import functions as F
 from dealvault.functions import hashing
 from dealvault.jobs.common import LOAD_TIME, backfill_all, feed_all, landing, messages, products, rule_set, table
 from dealvault.jobs.load_jobs import loaded_deals
+from dealvault.jobs.stream_jobs import run_feed
 from dealvault.jobs.vault_jobs import latest_pair_measures
 from dealvault.operators import cdc, membership
 from dealvault.operators import history as H
 from dealvault.operators import rules as R
 from dealvault.operators import vault as V
 from dealvault.operators.versions import pick_per_key
-from dealvault.plans import backfill
+from dealvault.plans import backfill, source_sync
 from dealvault.plans.warehouse import Warehouse
 from dealvault.schemas import BUSINESS_COLUMNS, SOURCE_FEED_DELETE
 from dealvault.session import fresh_dir
 from dealvault.sources import sinks
 from dealvault.sources.tables import table_path
+from dealvault.streaming.feed_sink import FeedPaths
 
 RESUME_AT = "2025-04-01 00:00:00"
+SYNC_TIMES = ("2025-03-01 00:00:00", "2025-05-01 00:00:00", None)
 ONBOARDING_TIMES = ("2025-01-01 00:00:00", "2025-02-01 00:00:00", "2025-03-01 00:00:00")
 
 
@@ -53,6 +56,16 @@ def deal_onboarding(spark: SparkSession, tables_dir: str, times: tuple[str, ...]
     return house.landing().groupBy("deal_name", "load_date").agg(F.count(F.lit(1)).alias("n_products"))
 
 
+def source_change_sync(spark: SparkSession, tables_dir: str, times: tuple[str | None, ...] = SYNC_TIMES) -> DataFrame:
+    """Source changes carried to the landing table in several polls, each from the mark that the last one stored."""
+    paths = FeedPaths(fresh_dir(spark, "source-sync"))
+    log = table(spark, tables_dir, "product_changes_log")
+    for until in times:
+        topic_path = source_sync.publish_changes(spark, log, paths.root, until)
+        writer = run_feed(spark, tables_dir, paths, topic_path=topic_path)
+    return writer.landing()
+
+
 def _states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every state a product went through: its source row, each change image once, and its deletes."""
     source = backfill.stamp(backfill.latest_source(products(spark, tables_dir)), LOAD_TIME).select(

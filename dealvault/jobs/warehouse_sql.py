@@ -142,7 +142,25 @@ followed AS (
 SELECT {_SAT}, coalesce(nxt, TIMESTAMP '9999-12-31 23:59:59') AS load_end_date, CASE WHEN nxt IS NULL THEN 1 ELSE 0 END AS is_current
 FROM followed"""
 
+SOURCE_CHANGE_SYNC = f"""WITH {RULES_NORM}, {DEALS},
+changes AS (
+  SELECT *, row_number() OVER () AS rid FROM (
+    SELECT {BUSINESS}, CAST(change_timestamp AS TIMESTAMP) AS change_ts, min(operation_type) AS op
+    FROM product_changes_log WHERE operation_type IN ('c', 'u', 'r') GROUP BY {BUSINESS}, change_timestamp)
+),
+{matches('changes', name='change_match')}
+SELECT {', '.join(f'c.{c}' for c in _COLUMNS)}, m.deal_name, c.change_ts AS load_date, 'cdc_kafka' AS record_source,
+       {h('CAST(c.product_base_id AS VARCHAR)')} AS product_hash_key, {h('m.deal_name')} AS deal_hash_key,
+       {h("CAST(c.product_base_id AS VARCHAR) || '||' || m.deal_name")} AS product_deal_hash_key,
+       {hash_diff('c.product_name', 'c.price', 'c.revenue')} AS product_hash_diff, c.op AS operation_type, c.change_ts AS change_timestamp
+FROM changes c JOIN change_match m ON m.rid = c.rid
+UNION ALL
+SELECT product_base_id, {', '.join(['NULL'] * len(_COLUMNS))}, CAST(change_timestamp AS TIMESTAMP), 'cdc_kafka_delete',
+       NULL, NULL, NULL, NULL, 'd', CAST(change_timestamp AS TIMESTAMP)
+FROM product_changes_log WHERE operation_type = 'd'"""
+
 REFERENCE = {
+    "source_change_sync": SOURCE_CHANGE_SYNC,
     "warehouse_resume": WAREHOUSE_RESUME,
     "deal_onboarding": DEAL_ONBOARDING,
     "deal_membership_changes": DEAL_MEMBERSHIP_CHANGES,

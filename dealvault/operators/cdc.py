@@ -267,3 +267,25 @@ def landing_rows(tagged: DataFrame) -> DataFrame:
     """Landing rows from records fanned out by deal (adds the four hash columns)."""
     return hashing.with_landing_keys(tagged).select(*LANDING_COLUMNS)
 
+
+def envelope_json(log: DataFrame, *keep: str) -> DataFrame:
+    """Change-log rows as keyed JSON change messages.
+
+    Deletes carry only the id and change time in ``before``; other operations
+    carry the 13 business fields and the change time in ``after``. Money keeps
+    two decimals, nulls stay JSON null.
+    """
+    ts_text = F.date_format("change_timestamp", "yyyy-MM-dd HH:mm:ss")
+    image = F.struct(*[F.col(c) for c in BUSINESS_COLUMNS], ts_text.alias("change_timestamp"))
+    key_only = F.struct(F.col("product_base_id"), ts_text.alias("change_timestamp"))
+    is_delete = F.col("operation_type") == "d"
+    envelope = F.struct(
+        F.col("operation_type").alias("op"),
+        F.when(is_delete, key_only).alias("before"),
+        F.when(~is_delete, image).alias("after"),
+    )
+    return log.select(
+        *keep,
+        F.col("product_base_id").cast("string").alias("key"),
+        F.to_json(envelope, {"ignoreNullFields": "false"}).alias("value"),
+    )

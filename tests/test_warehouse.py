@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from dealvault.jobs.load_jobs import change_log_poll
 from dealvault.jobs.warehouse_jobs import continue_warehouse
 from dealvault.operators import membership
 from dealvault.plans import vault_build
@@ -55,3 +56,14 @@ def test_stays(spark, states, expected):
     found = membership.stays(spark.createDataFrame(rows, "product_base_id long, load_date timestamp, deals array<string>"))
     days = found.selectExpr("deal_name", "day(entered_at)", "day(left_at)").collect()
     assert sorted(map(tuple, days), key=lambda r: r[:2]) == expected
+
+
+def test_polls_continue_from_the_stored_mark(spark, small_tables, scratch_dir):
+    marks = os.path.join(scratch_dir, "marks")
+    first = change_log_poll(spark, small_tables, "2025-01-01 00:00:00", "2025-03-01 00:00:00", marks)
+    second = change_log_poll(spark, small_tables, hi="2025-05-01 00:00:00", marks=marks)
+    again = change_log_poll(spark, small_tables, hi="2025-05-01 00:00:00", marks=marks)
+    whole = change_log_poll(spark, small_tables, "2025-01-01 00:00:00", "2025-05-01 00:00:00")
+    assert first.count() and second.count() and again.isEmpty()
+    assert first.count() + second.count() == whole.count()
+    assert first.unionByName(second).exceptAll(whole).isEmpty()
