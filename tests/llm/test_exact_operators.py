@@ -196,18 +196,24 @@ def test_line_windows_by_brute_force(spark, rows, docs):
                 n[window] += 1
     expected = Counter()
     for i, t, _ in rows:
-        lines, first, later = (t or "").split("\n"), set(), set()
+        lines, gone = (t or "").split("\n"), set()
         for k in range(len(lines) - 2):
             window = tuple(lines[k : k + 3])
-            if n[window] > 1:
-                (first if seen[window] == (i if i is not None else -1, t or "", k) else later).update(range(k, k + 3))
-        gone = later - first
+            if n[window] > 1 and seen[window] != (i if i is not None else -1, t or "", k):
+                gone.update(range(k, k + 3))
         expected[(i, "\n".join(x for k, x in enumerate(lines) if k not in gone) if gone else t, len(gone), "old" if i is not None else None)] += 1
     out = line_windows.drop_repeated_lines(docs)
     assert out.columns == ["doc_id", "text", "kept", "removed_lines"]
     assert Counter((r.doc_id, r.text, r.removed_lines, r.kept) for r in out.collect()) == expected
 
 
+def test_repeated_passage_goes_from_a_document_that_has_a_copy(spark):
+    passage, own = "p1\np2\np3\np4", "own1\nown2\nown3"
+    table = spark.createDataFrame([(1, f"{passage}\nother"), (2, f"{passage}\n{own}"), (3, f"{passage}\n{own}")], "doc_id long, text string")
+    out = {r.doc_id: (r.text, r.removed_lines) for r in line_windows.drop_repeated_lines(table).collect()}
+    assert out == {1: (f"{passage}\nother", 0), 2: (own, 4), 3: ("", 7)}
+
+
 def test_archive_round_trip(spark):
     # Made-up pages: copies, an empty and a missing page, a URL with line breaks.
     pages = [(1, "http://a/", "<p>é</p>"), (2, "http://b/\r\nX: y", "<p>é</p>"), (3, None, None), (9, "http://c/", ""), (4, "http://d/", "z" * 300_000), (7, "http://e/", "<p>é</p>")]
