@@ -9,7 +9,7 @@ from dealvault.jobs.warehouse_jobs import continue_warehouse
 from dealvault.operators import membership
 from dealvault.plans import vault_build
 from dealvault.plans.warehouse import Warehouse
-from helpers import rules_df, seed_products, ts
+from helpers import image, message, messages_df, rules_df, seed_products, ts
 
 
 def counts(spark, house):
@@ -32,6 +32,23 @@ def test_vault_load_is_made_up_for_after_a_stop(spark, small_tables, scratch_dir
     assert not house.loaded_deals().isEmpty()
 
 
+def test_later_offsets_with_earlier_times_are_landed(spark, small_tables, scratch_dir):
+    house, rules = Warehouse(spark, scratch_dir), f"{small_tables}/deal_rules.parquet"
+    days = [5, 9, 3, 7, 2]
+    rows = [message(i, {"op": "u", "before": None, "after": image(pid=i + 1)}, at=f"2025-02-0{day} 09:00:00") for i, day in enumerate(days)] + [message(0, "{", partition=1, at="2025-02-01 09:00:00")]
+
+    def landed():
+        return sorted(r.offset for r in spark.read.parquet(house.paths.ledger).collect())
+
+    assert house.land_feed(messages_df(spark, rows[:2]), rules) and landed() == [0, 1]
+    assert house.land_feed(messages_df(spark, rows), rules, "2025-02-04 00:00:00") and landed() == [0, 1, 2, 4]
+    assert not house.land_feed(messages_df(spark, rows), rules, "2025-02-04 00:00:00")
+    assert house.land_feed(messages_df(spark, rows), rules) and landed() == [0, 1, 2, 3, 4]
+    assert not house.land_feed(messages_df(spark, rows), rules)
+    assert spark.read.parquet(house.paths.quarantine).count() == 1
+    assert [r.n_messages for r in spark.read.parquet(house.paths.audit).orderBy("batch_id").collect()] == [2, 3, 1]
+
+
 def test_only_unknown_deals_are_onboarded(spark, scratch_dir):
     house, rules = Warehouse(spark, scratch_dir), rules_df(spark)
     house.load_vault(house.onboard(seed_products(spark), rules.where("deal_name = 'Hapas'"), "2025-01-01 00:00:00"))
