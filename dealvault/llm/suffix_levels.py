@@ -2,10 +2,11 @@
 
 A string of ``length`` bytes is filed under the least hash of the short grams
 in it, so equal strings meet under one key wherever they stand, and strings
-under a key that occurs once need no further look. The others are compared
-through suffix arrays: each batch of regions gets an array of its suffixes,
-which is merge-scanned against the arrays of earlier batches; arrays of like
-size are merged, so that there are only logarithmically many.
+under a key that occurs once need no further look. Equal regions are found by
+a digest of their bytes. The strings of the others are compared by hash: each
+batch of regions gets a sorted array of its strings' hashes, which is looked up
+in the arrays of earlier batches of the same task; arrays of like size are
+merged, so that there are only logarithmically many.
 """
 
 from __future__ import annotations
@@ -83,10 +84,11 @@ def regions(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
 
 
 class SuffixLevels:
-    """Suffix arrays of like or growing size, and which suffixes begin a string seen elsewhere.
+    """Sorted arrays of string hashes in falling size, and which strings were seen elsewhere.
 
-    Suffixes are ordered by key and by the hash of their first ``length`` bytes,
-    since only whole matches of that length count.
+    An entry stands for the suffix at one place, but only the hash of its key and
+    its first ``length`` bytes is held, since only whole matches of that length
+    count. The arrays are not in the order of the bytes.
     """
 
     def __init__(self):
@@ -94,7 +96,7 @@ class SuffixLevels:
         self.repeated = np.empty(0, bool)
 
     def add(self, key: np.ndarray, head: np.ndarray) -> None:
-        """Enter a batch of suffixes, numbered on from the last."""
+        """Enter a batch of strings, numbered on from the last."""
         order = np.lexsort((head, key))
         new = np.rec.fromarrays([_mix(key.view(np.uint64), head)[order], (order + len(self.repeated))], names="head,at")
         new = new[np.argsort(new["head"], kind="stable")]
