@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from dealvault.llm.expressions import content_key, once
 
-#: Places of a window whose tokens are hashed. Five of them, so that any text with every fifth word changed still shares a seed.
-MASKS = [(0, 1, 2, 3, 5), (0, 1, 3, 5, 6)]
+#: Places of a window whose tokens are hashed, chosen so that any 20 tokens with four of them changed still share a seed.
+MASKS = [(0, 1, 2, 3, 5), (0, 3, 4, 5, 6)]
 SPAN = 7
 #: Tokens of a benchmark passage; longer items are cut into overlapping passages.
 PASSAGE = 64
+#: Tokens of the shortest quotation that counts of a longer passage.
+STRETCH = 20
 #: Benchmarks of up to so many tokens are sent to every executor; larger ones are joined by shuffling.
 BROADCAST_TOKENS = 500_000
 
@@ -36,9 +38,11 @@ def _seeds(df: DataFrame, tokens: str, *keep: str) -> DataFrame:
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, least_overlap: float = 0.8, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, ``content``, ``item_id``, ``overlap``) for each document and benchmark item that it holds a passage of.
 
-    ``overlap`` is the largest share of a passage's tokens that stand in the
-    document in the same places, from ``least_overlap`` on. Items of fewer than
-    seven words are too common to tell and never match; nulls have no words.
+    ``overlap`` is the largest share of tokens that stand in the document in the
+    same places, from ``least_overlap`` on: of a whole passage, or of any 20
+    tokens in a row of it, so that partial quotations are found too. Items of
+    fewer than seven words are too common to tell and never match; nulls have no
+    words.
     """
     items = once(benchmark.select("item_id", "text"), item=_tokens(F.coalesce("text", F.lit("")))).drop("text").where(F.size("item") >= SPAN)
     starts = F.when(F.size("item") <= PASSAGE, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.size("item") - PASSAGE // 2, F.lit(PASSAGE // 2)))
@@ -55,8 +59,12 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, least_overlap
     # Only texts with a hit are read again, for the words around it.
     both = rows.join(hits, F.col("id").eqNullSafe(F.col("id2")) & (F.col("content") == F.col("content2"))).join(passages, ["item_id", "part"])
     both = once(both.select("id", "content", "item_id", "start", "passage", "text"), tokens=_tokens(F.col("text"))).drop("text")
-    same = F.filter("passage", lambda token, k: F.get("tokens", F.col("start") + k) == token)
-    found = both.select("id", "content", "item_id", (F.size(same) / F.size("passage")).alias("overlap")).where(F.col("overlap") >= least_overlap)
+    # Bit k of ``same`` says whether token k of the passage stands in its place.
+    bits = F.transform("passage", lambda token, k: F.when(F.get("tokens", F.col("start") + k) == token, F.call_function("shiftleft", F.lit(1).cast("long"), k)).otherwise(F.lit(0).cast("long")))
+    both = once(both.select("id", "content", "item_id", "start", "passage", "tokens"), same=F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)))
+    stretches = [F.bit_count(F.shiftrightunsigned("same", k).bitwiseAND(F.lit((1 << STRETCH) - 1))) for k in range(PASSAGE - STRETCH + 1)]
+    overlap = F.greatest(F.bit_count("same") / F.size("passage"), F.greatest(*stretches) / F.least(F.size("passage"), F.lit(STRETCH)))
+    found = both.select("id", "content", "item_id", overlap.alias("overlap")).where(F.col("overlap") >= least_overlap)
     return found.groupBy("id", "content", "item_id").agg(F.max("overlap").alias("overlap")).withColumnRenamed("id", id_column)
 
 

@@ -1,6 +1,7 @@
 """Classifiers and passage search over rows that the tests make up."""
 
 import random
+from itertools import combinations
 
 from dealvault.llm import language_id, ordinal_quality, spaced_seeds
 
@@ -52,6 +53,22 @@ def test_languages_on_held_out_rows(spark):
     assert {r.lang_pred for r in language_id.identify(odd, {}).collect()} == {"und"}
 
 
+def test_partial_quotations_of_the_benchmark(spark):
+    rng = random.Random(6)
+    items = [(1, sentence(rng, 59)), (2, sentence(rng, 200)), (3, sentence(rng, 40))]
+    words = {i: text.split(" ") for i, text in items}
+    quotes = [(1, words[1][:47]), (2, words[2][44:84]), (3, words[3][20:]), (4, words[3][:12])]
+    docs = spark.createDataFrame([(i, f"{sentence(rng, 30)} {' '.join(quote)} {sentence(rng, 30)}", None) for i, quote in quotes], SCHEMA)
+    found = spaced_seeds.benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.overlap) for r in found) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
+
+
+def test_every_near_stretch_shares_a_seed():
+    least = -(-spaced_seeds.STRETCH * 8 // 10)
+    for changed in combinations(range(spaced_seeds.STRETCH), spaced_seeds.STRETCH - least):
+        assert any(not {at + k for k in mask} & set(changed) for mask in spaced_seeds.MASKS for at in range(spaced_seeds.STRETCH - spaced_seeds.SPAN + 1)), changed
+
+
 def test_benchmark_passages_with_changed_words(spark, monkeypatch):
     rng = random.Random(4)
     items = [(i, sentence(rng, rng.choice([9, 20, 60, 200]))) for i in range(30)] + [(30, None), (31, "too short")]
