@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.llm import byte_bpe, corpus_queries, line_windows, ordinal_quality, simhash_links, spaced_seeds
+from dealvault.llm.expressions import content_key
 from dealvault.session import fresh_dir
 
 
@@ -25,10 +26,15 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the least id of each group of near-duplicates."""
-    groups = simhash_links.near_duplicates(docs)
-    first = groups.where("doc_id = component_id or component_id is null").select(F.col("doc_id").alias("kept id")).distinct()
-    return docs.join(first, docs.doc_id.eqNullSafe(F.col("kept id")), "left_semi").dropDuplicates(["doc_id"])
+    """The document with the least id of each group of near-duplicates.
+
+    Different texts under one id, or without one, are documents of their own:
+    the hash of the text decides between them. A missing id comes last.
+    """
+    keyed = docs.withColumn("document key", F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), content_key(F.col("text")).alias("content")))
+    groups = simhash_links.near_duplicates(keyed, id_column="document key")
+    first = groups.where(F.col("document key") == F.col("component_id")).select("document key").distinct()
+    return keyed.join(first, "document key", "left_semi").dropDuplicates(["document key"]).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
