@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealvault.llm import byte_bpe, language_id, line_windows, ordinal_quality, packing, rule_ledger, simhash_links, spaced_seeds, suffix_levels, warc_archive
+from dealvault.llm import byte_bpe, fill_middle, language_id, line_windows, ordinal_quality, packing, rule_ledger, simhash_links, source_mix, spaced_seeds, suffix_levels, warc_archive
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -87,3 +87,17 @@ def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
 def packed_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Training rows of 2,048 token ids."""
     return packing.pack(byte_bpe.encode(_table(spark, tables, "documents"), vocabulary(), keep=["doc_id"]))
+
+
+def fill_in_middle(spark: SparkSession, tables: str) -> DataFrame:
+    """Form, cuts and digests of every document, rearranged for filling in its middle and restored."""
+    documents = _table(spark, tables, "documents").select("doc_id", "text")
+    out = fill_middle.rearrange(documents, keep=["doc_id"])
+    restored = fill_middle.restored(F.col("output"), F.col("form"))
+    return out.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of every document a mix to the sources' target weights takes."""
+    placed, mixed = source_mix.mix(_table(spark, tables, "documents"))
+    return source_mix.tokens_taken(placed, mixed).select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
