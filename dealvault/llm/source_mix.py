@@ -38,6 +38,7 @@ def word_count(text: Column) -> Column:
 def running_total(df: DataFrame, within: str, group: str, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the rows before this one, in order of ``group`` and then ``order``."""
     w = Window.partitionBy(within).orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    df = df.repartition(within, group)  # also where the rows come dealt by ``within`` alone
     sums = df.groupBy(within, group).agg(F.sum(value).alias("_sum"))
     sums = sums.select(within, group, F.coalesce(F.sum("_sum").over(w), F.lit(0)).alias("_before"))
     inner = Window.partitionBy(within, group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
