@@ -94,6 +94,7 @@ JOBS = {
     "deal_entries_per_month": vault_jobs.deal_entries_per_month,
     "feed_freshness": feed_jobs.feed_freshness,
     "warehouse_resume": warehouse_jobs.warehouse_resume,
+    "live_warehouse": warehouse_jobs.live_warehouse,
     "deal_onboarding": warehouse_jobs.deal_onboarding,
     "deal_membership_changes": warehouse_jobs.deal_membership_changes,
     "dim_product_deals": warehouse_jobs.dim_product_deals,

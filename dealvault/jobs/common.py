@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dealvault.operators import rules as R
 from dealvault.operators import vault as V
 from dealvault.plans import backfill, feed
-from dealvault.session import checkpoint_root, prepare
+from dealvault.session import prepare
+from dealvault.sources import sinks
 from dealvault.sources.tables import read_table, spread_for_cpu
 
 LOAD_TIME = backfill.DEFAULT_LOAD_TIME
@@ -45,19 +46,16 @@ def feed_all(spark: SparkSession, tables_dir: str, rules: R.RuleSet | None = Non
     return feed.feed_rows(messages(spark, tables_dir), rules, include_tombstones=tombstones)
 
 
-def landing(spark: SparkSession, tables_dir: str, materialize: bool = True) -> DataFrame:
+def landing(spark: SparkSession, tables_dir: str, materialize: bool = True, tombstones: bool = False) -> DataFrame:
     """Landing rows of a full load: backfill of every configured deal plus
-    the non-tombstone rows of the whole feed.
+    the rows of the whole feed (tombstones optional).
 
-    Checkpointed by default (lineage cut, computed once) because several
-    vault tables are built from it.
+    Stored as a Parquet table by default, because several vault tables are
+    built from it and each reads only its columns.
     """
     rules = rule_set(spark, tables_dir)
-    rows = backfill_all(spark, tables_dir, rules).unionByName(feed_all(spark, tables_dir, rules, tombstones=False))
-    if materialize:
-        checkpoint_root(spark)
-        rows = rows.checkpoint(eager=True)
-    return rows
+    rows = backfill_all(spark, tables_dir, rules).unionByName(feed_all(spark, tables_dir, rules, tombstones))
+    return sinks.stored(rows, "landing") if materialize else rows
 
 
 def satellite(spark: SparkSession, tables_dir: str) -> DataFrame:

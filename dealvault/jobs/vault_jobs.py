@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from dealvault.functions import hashing
 from dealvault.jobs.common import landing, rule_set, satellite, table
-from dealvault.operators import cdc
 from dealvault.operators import history as H
 from dealvault.operators import rules as R
 from dealvault.operators import vault as V
 from dealvault.operators.versions import pick_per_key
 from dealvault.plans import vault_build
-from dealvault.schemas import LANDING_COLUMNS
+from dealvault.schemas import LANDING_COLUMNS, SOURCE_FEED_DELETE
 from dealvault.session import fresh_dir
-from dealvault.sources import sinks
+from dealvault.sources import published, sinks
 
 AS_OF = "2025-04-01 00:00:00"
 
@@ -97,10 +96,14 @@ def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History in which delete tombstones of the feed close open versions."""
-    tomb = cdc.delete_records(cdc.classify(table(spark, tables_dir, "change_messages")))
-    keyed = tomb.select(hashing.product_hash_key(F.col("product_base_id")).alias("product_hash_key"), "load_date")
-    return H.apply_deletes(satellite(spark, tables_dir), keyed)
+    """History in which delete tombstones of the feed close open versions.
+
+    Versions and tombstones come out of one pass over the topic.
+    """
+    rows = landing(spark, tables_dir, tombstones=True)
+    gone = rows.where(F.col("record_source") == SOURCE_FEED_DELETE)
+    keyed = gone.select(hashing.product_hash_key(F.col("product_base_id")).alias("product_hash_key"), "load_date")
+    return H.apply_deletes(V.sat_product(V.stg_product(rows)), keyed)
 
 
 def vault_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,10 +145,10 @@ def vault_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = landing(spark, tables_dir)
     root = fresh_dir(spark, "row-counts")
     vault_root = os.path.join(root, "vault")
-    vault_build.refresh(spark, rows, vault_root)
+    history = vault_build.refresh(spark, rows, vault_root)
     counts = [rows.agg(F.count(F.lit(1)).alias("n")).select(F.lit("stg_products").alias("table_name"), "n")]
-    for name in vault_build.TABLE_ORDER + [vault_build.HISTORY]:
-        t = spark.read.parquet(vault_build.table_path(vault_root, name))
+    tables = {name: spark.read.parquet(vault_build.table_path(vault_root, name)) for name in vault_build.TABLE_ORDER}
+    for name, t in (tables | {vault_build.HISTORY: history}).items():
         counts.append(t.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), "n"))
     out = counts[0]
     for c in counts[1:]:
@@ -217,9 +220,7 @@ def deal_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
         F.sum("quantity").cast("bigint").alias("quantity"),
     )
-    path = os.path.join(fresh_dir(spark, "mart"), "deal_mart")
-    sinks.rebuild_table(mart, path)
-    return spark.read.schema(mart.schema).parquet(path)
+    return published.replace(mart, os.path.join(fresh_dir(spark, "mart"), "deal_mart"))
 
 
 def top_products_per_deal(spark: SparkSession, tables_dir: str, top: int = 5, salt: int = 64) -> DataFrame:

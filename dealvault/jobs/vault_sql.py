@@ -107,9 +107,9 @@ WHERE load_date <= TIMESTAMP '2025-04-01 00:00:00' AND TIMESTAMP '2025-04-01 00:
 PRICE_CHANGES = f"""WITH {VAULT} SELECT product_hash_key, load_date, prev_price AS old_price, price AS new_price
 FROM ranked WHERE rn > 1 AND prev_price IS DISTINCT FROM price"""
 
-APPLY_DELETES = f"""WITH {VAULT},
+_CLOSED = f"""WITH {VAULT},
 events AS (
-  SELECT {_SAT}, 0 AS is_delete FROM sat_product
+  SELECT DISTINCT {_SAT}, 0 AS is_delete FROM versions
   UNION ALL
   SELECT {h('CAST(product_base_id AS VARCHAR)')}, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
          change_ts, NULL, 1
@@ -124,6 +124,10 @@ SELECT {_SAT}, coalesce(nxt, TIMESTAMP '9999-12-31 23:59:59') AS load_end_date,
        CASE WHEN nxt IS NULL THEN 1 ELSE 0 END AS is_current
 FROM ordered WHERE is_delete = 0"""
 
+APPLY_DELETES = _CLOSED.replace("FROM versions", "FROM sat_product")
+# Every state at every load date: the landing rows themselves.
+LIVE_WAREHOUSE = _CLOSED.replace("FROM versions", "FROM l")
+
 TABLE_REBUILD = SAT_PRODUCT_HISTORY
 VAULT_REFRESH = SAT_PRODUCT_HISTORY
 
@@ -216,6 +220,7 @@ REFERENCE = {
     "product_state_as_of": PRODUCT_STATE_AS_OF,
     "price_changes": PRICE_CHANGES,
     "apply_deletes": APPLY_DELETES,
+    "live_warehouse": LIVE_WAREHOUSE,
     "table_rebuild": TABLE_REBUILD,
     "vault_refresh": VAULT_REFRESH,
     "vault_row_counts": VAULT_ROW_COUNTS,

@@ -21,9 +21,10 @@ from dealvault.plans import backfill, source_sync
 from dealvault.plans.warehouse import Warehouse
 from dealvault.schemas import BUSINESS_COLUMNS, SOURCE_FEED_DELETE
 from dealvault.session import fresh_dir
-from dealvault.sources import sinks
+from dealvault.sources import published
 from dealvault.sources.tables import table_path
 from dealvault.streaming.feed_sink import FeedPaths
+from dealvault.streaming.topic import read_topic_files, read_topic_kafka
 
 RESUME_AT = "2025-04-01 00:00:00"
 SYNC_TIMES = ("2025-03-01 00:00:00", "2025-05-01 00:00:00", None)
@@ -33,9 +34,9 @@ ONBOARDING_TIMES = ("2025-01-01 00:00:00", "2025-02-01 00:00:00", "2025-03-01 00
 def continue_warehouse(spark: SparkSession, tables_dir: str, root: str, until: str | None = None) -> Warehouse:
     """One run of the warehouse stored under ``root``: onboard new deals, land new messages, load the vault."""
     house = Warehouse(spark, root)
-    onboarded = house.onboard(table(spark, tables_dir, "products"), table(spark, tables_dir, "deal_rules"))
-    landed = house.land_feed(table(spark, tables_dir, "change_messages"), table_path(tables_dir, "deal_rules"), until)
-    house.load_vault(onboarded or landed)
+    house.onboard(table(spark, tables_dir, "products"), table(spark, tables_dir, "deal_rules"))
+    house.land_feed(table(spark, tables_dir, "change_messages"), table_path(tables_dir, "deal_rules"), until)
+    house.load_vault()
     return house
 
 
@@ -46,13 +47,27 @@ def warehouse_resume(spark: SparkSession, tables_dir: str, first_until: str = RE
     return continue_warehouse(spark, tables_dir, root).history()
 
 
+def live_warehouse(spark: SparkSession, tables_dir: str, kafka: tuple[str, str] | None = None, root: str | None = None) -> DataFrame:
+    """Product history of a warehouse that one stream keeps up to date, deletes included.
+
+    Without ``root`` a new warehouse is made. The stream reads Kafka if ``kafka``
+    gives (servers, topic), else the archived topic table.
+    """
+    house = Warehouse(spark, root or fresh_dir(spark, "live-warehouse"), every_state=True)
+    house.onboard(table(spark, tables_dir, "products"), table(spark, tables_dir, "deal_rules"))
+    messages = read_topic_kafka(spark, *kafka) if kafka else read_topic_files(spark, table_path(tables_dir, "change_messages"))
+    house.follow(messages, table_path(tables_dir, "deal_rules"))
+    return house.history()
+
+
 def deal_onboarding(spark: SparkSession, tables_dir: str, times: tuple[str, ...] = ONBOARDING_TIMES) -> DataFrame:
     """Deals brought into a new warehouse: those of earlier loads first, then all; the load that landed each, and its rows."""
     house = Warehouse(spark, fresh_dir(spark, "onboarding"))
     source, rules = table(spark, tables_dir, "products"), table(spark, tables_dir, "deal_rules")
     known = rules.join(backfill.existing_deals(loaded_deals(spark, tables_dir)), "deal_name", "left_semi")
     for time in times:
-        house.load_vault(house.onboard(source, known if time == times[0] else rules, time))
+        house.onboard(source, known if time == times[0] else rules, time)
+        house.load_vault()
     return house.landing().groupBy("deal_name", "load_date").agg(F.count(F.lit(1)).alias("n_products"))
 
 
@@ -112,9 +127,7 @@ def dim_product_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
             "month", "revenue", "quantity", F.coalesce("in", F.lit(False)).alias("is_member"),
         )
     )
-    path = os.path.join(fresh_dir(spark, "dim"), "dim_product_deals")
-    sinks.rebuild_table(dim, path)
-    return spark.read.schema(dim.schema).parquet(path)
+    return published.replace(dim, os.path.join(fresh_dir(spark, "dim"), "dim_product_deals"))
 
 
 def deal_monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:

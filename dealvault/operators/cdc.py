@@ -252,20 +252,20 @@ def dedup_images(records: DataFrame) -> DataFrame:
     return first_per(records, "image_fingerprint")
 
 
-def tombstones_as_landing(deletes: DataFrame) -> DataFrame:
-    """Tombstones in the landing layout: key, operation and lineage; all else null."""
+def tombstones_as_landing(deletes: DataFrame, *keep: str) -> DataFrame:
+    """Tombstones in the landing layout: key, operation and lineage; all else null. ``keep`` names columns to carry along."""
     cols = []
     for f in LANDING.fields:
         if f.name in deletes.columns:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return deletes.select(*cols)
+    return deletes.select(*cols, *keep)
 
 
-def landing_rows(tagged: DataFrame) -> DataFrame:
-    """Landing rows from records fanned out by deal (adds the four hash columns)."""
-    return hashing.with_landing_keys(tagged).select(*LANDING_COLUMNS)
+def landing_rows(tagged: DataFrame, *keep: str) -> DataFrame:
+    """Landing rows from records fanned out by deal (adds the four hash columns). ``keep`` names columns to carry along."""
+    return hashing.with_landing_keys(tagged).select(*LANDING_COLUMNS, *keep)
 
 
 def envelope_json(log: DataFrame, *keep: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from dealvault.operators import history as H
 from dealvault.operators import vault as V
-from dealvault.sources import sinks
 from dealvault.session import checkpoint_root
+from dealvault.sources import published, sinks
 from dealvault.sources.tables import read_optional
 
 TABLE_ORDER = [
@@ -91,7 +91,4 @@ def refresh(spark: SparkSession, landing: DataFrame, vault_root: str) -> DataFra
 
 def rebuild_history(spark: SparkSession, sat: DataFrame, vault_root: str) -> DataFrame:
     """Replace the history table with one built from all of ``sat``."""
-    hist = H.history(sat)
-    path = table_path(vault_root, HISTORY)
-    sinks.rebuild_table(hist, path)
-    return spark.read.schema(hist.schema).parquet(path)
+    return published.replace(H.history(sat), table_path(vault_root, HISTORY))

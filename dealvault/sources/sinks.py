@@ -3,7 +3,7 @@
 Parquet has no multi-table transaction, so every write is made safe to
 repeat: a batch replaces all that an earlier attempt of it left, a backfill
 replaces the rows of its deals, vault appends are anti-joined against their
-target first, and derived tables are replaced whole.
+target first. Derived tables are replaced through ``published``.
 """
 
 from __future__ import annotations
@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealvault.schemas import LANDING, LANDING_COLUMNS
-from dealvault.sources.tables import exists, read_optional
+from dealvault.session import fresh_dir
+from dealvault.sources.tables import exists, folder_names, read_optional
 
 BATCH_COLUMN = "batch_id"
 # Landing files are partitioned on a copy of the deal name; the name itself
 # stays a data column, so every name (empty, digits only, any character)
 # reads back exactly as written, and filters on the copy prune folders.
 DEAL_PARTITION = "deal_partition"
+# Where in the topic a change came from; null for backfilled rows.
+POSITION = [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
 LANDING_STORED = T.StructType(
-    LANDING.fields + [T.StructField(BATCH_COLUMN, T.StringType()), T.StructField(DEAL_PARTITION, T.StringType())]
+    LANDING.fields + POSITION + [T.StructField(BATCH_COLUMN, T.StringType()), T.StructField(DEAL_PARTITION, T.StringType())]
 )
 BACKFILL_BATCH = "backfill"
 
@@ -40,7 +43,8 @@ def replace_batch(df: DataFrame, root: str, batch_id: str, *partition_by: str) -
 
 def write_landing(df: DataFrame, root: str, batch_id: str) -> None:
     """Write one landing batch under ``batch_id=<id>/deal_partition=<deal>``; a re-sent batch replaces the old one whole."""
-    rows = df.select(*LANDING_COLUMNS).withColumn(DEAL_PARTITION, F.col("deal_name"))
+    position = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in POSITION]
+    rows = df.select(*LANDING_COLUMNS, *position).withColumn(DEAL_PARTITION, F.col("deal_name"))
     replace_batch(rows, root, batch_id, DEAL_PARTITION)
 
 
@@ -70,21 +74,28 @@ def write_backfill(df: DataFrame, root: str, deals: list[str]) -> None:
             spark.createDataFrame([], LANDING).write.mode("overwrite").parquet(path)
 
 
-def read_landing(spark: SparkSession, root: str, with_batch: bool = False) -> DataFrame:
-    """The landing table with its declared types (deal names stay text); empty if missing."""
-    cols = LANDING_COLUMNS + ([BATCH_COLUMN] if with_batch else [])
-    return read_optional(spark, root, LANDING_STORED).select(*cols)
+def read_landing(spark: SparkSession, root: str, also: tuple[str, ...] = (), batches: list[str] | None = None) -> DataFrame:
+    """The landing table with its declared types (deal names stay text); empty if missing.
+
+    ``also`` names stored columns to add. With ``batches``, only those are read.
+    """
+    rows = read_optional(spark, root, LANDING_STORED)
+    if batches is not None:
+        rows = rows.where(F.col(BATCH_COLUMN).isin(batches))
+    return rows.select(*LANDING_COLUMNS, *also)
+
+
+def batch_ids(spark: SparkSession, root: str) -> list[str]:
+    """The batches stored in a table."""
+    return [name.split("=", 1)[1] for name in folder_names(spark, root) if name.startswith(f"{BATCH_COLUMN}=")]
 
 
 def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def rebuild_table(df: DataFrame, path: str) -> None:
-    """Replace a derived table in full, compacted into few large files.
-
-    The REBALANCE hint lets adaptive execution size the output partitions
-    (about ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` each), so the
-    file count follows the data volume instead of the shuffle width.
-    """
-    df.hint("rebalance").write.mode("overwrite").parquet(path)
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows as a new Parquet table in the shared folder: computed once, and read by column."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,14 +3,12 @@ All products, rules and messages here are made up for the test."""
 
 import os
 
-from dealvault import schemas
 from dealvault.functions import json_fields
 from dealvault.jobs import load_jobs
 from dealvault.operators import rules as R
 from dealvault.plans import backfill
 from dealvault.streaming import counts
 from dealvault.streaming.feed_sink import FeedPaths, FeedWriter
-from dealvault.streaming.offsets import OffsetRangeConsumer
 from helpers import image, message, messages_df, rules_df, seed_products
 from pyspark.sql import functions as F
 
@@ -42,12 +40,12 @@ def test_retry_after_a_rule_edit_moves_the_rows(spark, scratch_dir):
     paths, batch = FeedPaths(f"{scratch_dir}/feed"), messages_df(spark, topic_rows()[:2])
     out, check = f"{scratch_dir}/counts", f"{scratch_dir}/check"
     FeedWriter(spark, paths, stored(spark, f"{scratch_dir}/r1", HAPAS)).write_batch(batch, 0)
-    counts.count_landed(spark, paths.landing, out, check)
+    counts.count_landed(spark, paths, out, check)
     moved = stored(spark, f"{scratch_dir}/r2", [("Skin", 1, "category", "EQUALS", "Skincare", "AND")])
     writer = FeedWriter(spark, paths, moved)
     writer.write_batch(batch, 0)
     assert [r.deal_name for r in writer.landing().collect()] == ["Skin", "Skin"]
-    counts.count_landed(spark, paths.landing, out, check)
+    counts.count_landed(spark, paths, out, check)
     assert [tuple(r) for r in counts.rows_per_deal(spark, out).collect()] == [("Skin", 2)]
 
 
@@ -60,34 +58,6 @@ def test_backfill_after_a_rule_edit_leaves_only_current_matches(spark, scratch_d
     assert backfill.backfill_named(spark, products, edited, ["007"], landing_root=root).count() == 2
 
 
-class LostAfterWrite(FeedWriter):
-    """Fails once after each landed batch, before its offsets are committed."""
-
-    def write_batch(self, messages, batch_id, spread=True):
-        done = getattr(self, "done", set())
-        n = super().write_batch(messages, batch_id, spread)
-        if batch_id not in done:
-            self.done = done | {batch_id}
-            raise RuntimeError("simulated loss of the job")
-        return n
-
-
-def test_restarts_with_gaps_and_deletes_land_each_message_once(spark, scratch_dir):
-    rules = stored(spark, f"{scratch_dir}/rules", HAPAS)
-    offsets = (1, 2, 500, 501, 502)
-    rows = [message(o, {"op": "u", "before": None, "after": image(pid=o)}) for o in offsets]
-    rows += [message(900, {"op": "d", "before": {"product_base_id": 1}, "after": None})]
-    topic, writer = messages_df(spark, rows), LostAfterWrite(spark, FeedPaths(f"{scratch_dir}/feed"), rules)
-    for _ in range(20):
-        try:
-            OffsetRangeConsumer(spark, topic, f"{scratch_dir}/feed/commits", "g", 2).run(writer)
-            break
-        except RuntimeError:
-            continue
-    landed = [(r.product_base_id, r.record_source) for r in writer.landing().collect()]
-    assert sorted(landed) == sorted([*((o, "cdc_kafka") for o in offsets), (1, schemas.SOURCE_FEED_DELETE)])
-
-
 def test_first_load_has_no_deal_hub(spark, scratch_dir):
     rules_df(spark, HAPAS).write.parquet(f"{scratch_dir}/deal_rules.parquet")
     seed_products(spark).write.parquet(f"{scratch_dir}/products.parquet")

@@ -7,14 +7,16 @@ import pytest
 from dealvault.jobs.load_jobs import change_log_poll
 from dealvault.jobs.warehouse_jobs import continue_warehouse
 from dealvault.operators import membership
-from dealvault.plans import vault_build
+from dealvault.plans import vault_build, vault_load
 from dealvault.plans.warehouse import Warehouse
+from dealvault.sources import published
+from dealvault.streaming.topic import read_topic_files
 from helpers import image, message, messages_df, rules_df, seed_products, ts
 
 
 def counts(spark, house):
-    tables = {n: spark.read.parquet(vault_build.table_path(house.vault, n)).count() for n in vault_build.TABLE_ORDER + [vault_build.HISTORY]}
-    return tables | {"landing": house.landing().count(), "ledger": spark.read.parquet(house.paths.ledger).count()}
+    tables = {n: spark.read.parquet(vault_build.table_path(house.vault, n)).count() for n in vault_build.TABLE_ORDER}
+    return tables | {"history": house.history().count(), "landing": house.landing().count(), "ledger": spark.read.parquet(house.paths.ledger).count()}
 
 
 def test_run_without_new_messages_changes_nothing(spark, small_tables, scratch_dir):
@@ -28,7 +30,7 @@ def test_vault_load_is_made_up_for_after_a_stop(spark, small_tables, scratch_dir
     house = Warehouse(spark, scratch_dir)
     house.land_feed(spark.read.parquet(f"{small_tables}/change_messages.parquet"), f"{small_tables}/deal_rules.parquet")
     assert house.loaded_deals().isEmpty()  # stopped before the vault load
-    house.load_vault(False)
+    house.load_vault()
     assert not house.loaded_deals().isEmpty()
 
 
@@ -51,7 +53,8 @@ def test_later_offsets_with_earlier_times_are_landed(spark, small_tables, scratc
 
 def test_only_unknown_deals_are_onboarded(spark, scratch_dir):
     house, rules = Warehouse(spark, scratch_dir), rules_df(spark)
-    house.load_vault(house.onboard(seed_products(spark), rules.where("deal_name = 'Hapas'"), "2025-01-01 00:00:00"))
+    house.onboard(seed_products(spark), rules.where("deal_name = 'Hapas'"), "2025-01-01 00:00:00")
+    house.load_vault()
     assert house.onboard(seed_products(spark), rules, "2025-02-01 00:00:00")
     house.load_vault()
     assert not house.onboard(seed_products(spark), rules, "2025-03-01 00:00:00")
@@ -59,6 +62,111 @@ def test_only_unknown_deals_are_onboarded(spark, scratch_dir):
     assert {d for d, _ in loads} >= {"Hapas", "Loreal"} and len(loads) == len({d for d, _ in loads})
 
 
+def rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_a_failed_vault_load_is_made_up_for(spark, scratch_dir, monkeypatch):
+    """The load stops after each of its writes in turn; the next run has nothing new to land and still completes it."""
+    steps = ["hub_product", "hub_deal", "link_product_deal", "sat_product_deal_current", "stg_product_maxima", vault_build.HISTORY]
+    left = []
+
+    def stop_after(module, name, at):
+        write = getattr(module, name)
+
+        def failing(*args, **options):
+            out = write(*args, **options)
+            if left and left[0] in args[at]:
+                left.pop(0)
+                raise RuntimeError("simulated loss of the job")
+            return out
+
+        monkeypatch.setattr(module, name, failing)
+
+    stop_after(vault_load, "load_increment", 3)
+    stop_after(vault_load.sinks, "append_table", 1)
+    stop_after(vault_load.published, "replace_parts", 1)
+    house, clean = Warehouse(spark, f"{scratch_dir}/house"), Warehouse(spark, f"{scratch_dir}/clean")
+    for h in (clean, house):
+        h.onboard(seed_products(spark), rules_df(spark).where("deal_name = 'Hapas'"))
+        h.load_vault()
+        h.onboard(seed_products(spark), rules_df(spark), "2025-02-01 00:00:00")
+    clean.load_vault()
+    left += steps
+    for _ in steps:
+        with pytest.raises(RuntimeError, match="simulated loss"):
+            house.load_vault()
+    assert not left and not house.onboard(seed_products(spark), rules_df(spark), "2025-03-01 00:00:00")
+    assert house.load_vault() and not house.load_vault()
+    for name in vault_build.TABLE_ORDER:
+        got, want = (spark.read.parquet(vault_build.table_path(h.vault, name)) for h in (house, clean))
+        assert rows(got) == rows(want), name
+    assert rows(house.history()) == rows(clean.history())
+
+
+def test_batches_load_as_one_vault_build(spark, small_tables, scratch_dir):
+    """Merging batch after batch gives the tables of one build over all landing rows, load dates of first loads apart."""
+    house, rules = Warehouse(spark, f"{scratch_dir}/house"), f"{small_tables}/deal_rules.parquet"
+    messages = spark.read.parquet(f"{small_tables}/change_messages.parquet")
+    for parts in (5, 12):
+        house.land_feed(messages.where(f"partition < {parts}"), rules)
+        house.load_vault()
+    whole = vault_build.candidates(house.landing())
+    for name in ("hub_product", "hub_deal", "link_product_deal"):
+        stored = spark.read.parquet(vault_build.table_path(house.vault, name))
+        assert rows(stored.drop("load_date", "record_source")) == rows(whole[name].drop("load_date", "record_source"))
+    stored = spark.read.parquet(house.loader.satellite).select(whole["sat_product_current"].columns)
+    assert whole["sat_product_current"].exceptAll(stored).isEmpty()
+    assert house.history().count() == stored.count()
+
+
+def test_a_live_warehouse_does_not_depend_on_its_batches(spark, scratch_dir):
+    """Changes, a replay without a change time, late and repeated states and deletes, all made up for the test."""
+    timeless = image(pid=2, when=None, price=500000)
+    changes = [
+        {"after": image(pid=1, price=price, when=f"2025-02-0{day} 08:00:00")} for day, price in ((1, 200000), (5, 300000), (3, 200000), (4, 300000), (5, 300000))
+    ] + [{"after": timeless}, {"op": "d", "before": {"product_base_id": 1, "change_timestamp": "2025-02-04 12:00:00"}}, {"op": "d", "before": {"product_base_id": 3}}, {"after": timeless}]
+    places = [4, 1, 0, 3, 2, 5, 1, 2, 0]
+    topic = [message(i, {"op": "u", "before": None, "after": None} | c, partition=p, at=f"2025-03-0{p + 1} 09:00:00") for i, (c, p) in enumerate(zip(changes, places))]
+    rules_df(spark).write.parquet(f"{scratch_dir}/rules")
+    results = []
+    for number, cuts in enumerate([(0, 9), (0, 3, 6, 9)]):
+        house = Warehouse(spark, f"{scratch_dir}/house{number}", every_state=True)
+        house.onboard(seed_products(spark), rules_df(spark))
+        for start, end in zip(cuts, cuts[1:]):
+            messages_df(spark, topic[start:end]).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/topic{number}")
+            house.follow(read_topic_files(spark, f"{scratch_dir}/topic{number}", 1), f"{scratch_dir}/rules")
+        results.append(rows(house.history()))
+    os.rename(house.paths.checkpoint("feed"), house.paths.checkpoint("lost"))
+    house.follow(read_topic_files(spark, f"{scratch_dir}/topic1"), f"{scratch_dir}/rules")
+    assert results[0] == results[1] == rows(house.history())
+    assert sum(r.is_current for r in house.history().collect()) == 3  # two products of the source, and product 1 changed after its delete
+
+
+def test_only_touched_buckets_are_rebuilt(spark, scratch_dir):
+    house = Warehouse(spark, scratch_dir)
+    house.onboard(seed_products(spark), rules_df(spark))
+    house.load_vault()
+    root = vault_build.table_path(house.vault, vault_build.HISTORY)
+    before = published.folders(spark, root)
+    rules_df(spark).write.parquet(f"{scratch_dir}/rules")
+    house.land_feed(messages_df(spark, [message(0, {"op": "u", "before": None, "after": image(pid=1, price=300000)})]), f"{scratch_dir}/rules")
+    house.load_vault()
+    after = published.folders(spark, root)
+    assert len(before) == 4 and set(after) == set(before) and sum(after[k] != before[k] for k in after) == 1
+    assert published.unused(spark, root) == []
+
+
+def test_a_failed_rebuild_leaves_the_old_rows(spark, scratch_dir):
+    root = f"{scratch_dir}/table"
+    published.replace(spark.range(5).toDF("a"), root)
+    with pytest.raises(Exception):
+        published.replace(spark.range(9).selectExpr("assert_true(id < 5) is null as a"), root)
+    assert published.read(spark, root, "a long").count() == 5
+    assert published.replace(spark.range(2).toDF("a"), root).count() == 2
+    assert len(published.unused(spark, root)) >= 1
+
+
 @pytest.mark.parametrize(
     "states, expected",
     [
