@@ -100,8 +100,16 @@ def current_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deal_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every deal each current product matches (sorted by code point; empty if none)."""
-    rules = rule_set(spark, tables_dir)
-    return R.tag_deals(current_products(spark, tables_dir), rules).select("product_base_id", "deals")
+    return tagged(current_products(spark, tables_dir), rule_set(spark, tables_dir))
+
+
+def tagged(current: DataFrame, rules: R.RuleSet) -> DataFrame:
+    """(``product_base_id``, ``deals``) of rows with one product each."""
+    if len(rules.deals) < R.INDEX_FROM:
+        return R.tag_deals(current, rules).select("product_base_id", "deals")
+    found = R.fan_out(current, rules).select("product_base_id", "deal_name")
+    none = current.select("product_base_id", F.lit(None).cast("string").alias("deal_name"))
+    return found.unionByName(none).groupBy("product_base_id").agg(F.array_sort(F.collect_set("deal_name")).alias("deals"))
 
 
 def deal_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:

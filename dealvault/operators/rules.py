@@ -317,12 +317,23 @@ def tag_deals(df: DataFrame, rules: RuleSet, mode: str = EXACT, or_logic: bool =
     return df.withColumn("deals", deal_array(rules, mode, or_logic))
 
 
-def fan_out(df: DataFrame, rules: RuleSet, mode: str = EXACT, or_logic: bool = False) -> DataFrame:
+# From so many deals on, rows are matched through an index: compiled predicates
+# of all deals would make a plan that takes longer to prepare than to run.
+INDEX_FROM = 150
+
+
+def fan_out(df: DataFrame, rules: RuleSet, mode: str = EXACT, or_logic: bool = False, indexed: bool | None = None) -> DataFrame:
     """One row per (row, matching deal) as ``deal_name``; unmatched rows vanish.
 
     All deals are evaluated in one projection over one scan; the explode of
-    an empty deal list emits nothing.
+    an empty deal list emits nothing. Many deals are looked up in an index of
+    their conditions instead (``indexed``; by default from ``INDEX_FROM`` deals
+    on), with the same result.
     """
+    if not or_logic and (len(rules.deals) >= INDEX_FROM if indexed is None else indexed):
+        from dealvault.operators import rule_index
+
+        return rule_index.fan_out(df, rules, mode)
     return df.withColumn("deal_name", F.explode(deal_array(rules, mode, or_logic)))
 
 
