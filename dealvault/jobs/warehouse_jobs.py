@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dealvault.functions import hashing
 from dealvault.jobs.common import LOAD_TIME, backfill_all, feed_all, landing, messages, products, rule_set, table
@@ -18,6 +20,7 @@ from dealvault.operators import rules as R
 from dealvault.operators import vault as V
 from dealvault.operators.versions import pick_per_key
 from dealvault.plans import backfill, source_sync
+from dealvault.plans.replica import Replica
 from dealvault.plans.warehouse import Warehouse
 from dealvault.schemas import BUSINESS_COLUMNS, SOURCE_FEED_DELETE
 from dealvault.session import fresh_dir
@@ -174,3 +177,40 @@ def vault_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     gone = F.when(~F.col("event.deleted") & (time <= F.col("source_time")), "not_deleted")
     problem = F.when(F.col("is_delete") == 1, gone).when(F.col("wanted"), alive)
     return both.select("product_base_id", problem.alias("problem"), "source_time", time.alias("vault_time")).where("problem is not null")
+
+
+def source_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source table as last known from a snapshot in parts and the whole change feed."""
+    replica = Replica(spark, fresh_dir(spark, "replica"))
+    topic = table_path(tables_dir, "change_messages")
+    replica.load_snapshot(products(spark, tables_dir))
+    replica.follow(read_topic_files(spark, topic))
+    return replica.rows()
+
+
+@F.pandas_udf(T.StringType())
+def _composed(text: pd.Series) -> pd.Series:
+    """Unicode form NFC, which Spark's own functions do not offer."""
+    return text.str.normalize("NFC")
+
+
+def brand_market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and category: each brand's products, revenue and share of the market, spelling variants merged.
+
+    Revenue is added up by spelling first, so that only distinct spellings are normalised.
+    """
+    order = ["updated_at", "product_hash_diff", *BUSINESS_COLUMNS, "created_at"]
+    keyed = products(spark, tables_dir).withColumn("product_hash_diff", hashing.product_hash_diff(F.col("product_name"), F.col("price"), F.col("revenue")))
+    monthly = pick_per_key(keyed.where(F.col("month").rlike("^[0-9]{4}-(0[1-9]|1[0-2])$")), ["product_base_id", "month"], order)
+    sums = [F.sum("n_products").cast("long").alias("n_products"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")]
+    spelled = monthly.withColumn("n_products", F.lit(1)).groupBy("month", "category", "brand").agg(*sums)
+
+    def merged(name: str) -> Column:
+        return _composed(F.lower(R.strip(F.regexp_replace(name, r"[\s\p{Z}]+", " "))))
+
+    brands = spelled.select("month", merged("category").alias("category"), F.nullif(merged("brand"), F.lit("")).alias("brand"), "n_products", "revenue")
+    brands = brands.groupBy("month", "category", "brand").agg(*sums)
+    market = brands.groupBy("month", "category").agg(F.sum("revenue").cast("double").alias("market"))
+    share = F.when(F.col("market") != 0, F.col("revenue").cast("double") / F.col("market"))
+    out = brands.join(market, ["month", "category"]).select("month", "category", "brand", "n_products", "revenue", share.alias("share"))
+    return published.replace(out, os.path.join(fresh_dir(spark, "market"), "brand_market_share"))

@@ -159,7 +159,41 @@ SELECT product_base_id, {', '.join(['NULL'] * len(_COLUMNS))}, CAST(change_times
        NULL, NULL, NULL, NULL, 'd', CAST(change_timestamp AS TIMESTAMP)
 FROM product_changes_log WHERE operation_type = 'd'"""
 
+SOURCE_REPLICA = f"""WITH {LANDING},
+states AS (
+  SELECT {BUSINESS}, product_hash_diff, CAST(updated_at AS TIMESTAMP) AS moment, 0 AS gone FROM latest
+  UNION ALL
+  SELECT {BUSINESS}, {hash_diff()}, change_ts, 0 FROM records WHERE copy_no = 1
+  UNION ALL
+  SELECT product_base_id, {', '.join(['NULL'] * (len(_COLUMNS) - 1))}, NULL, change_ts, 1 FROM classified WHERE outcome = 'tombstone'
+)
+SELECT {BUSINESS}, moment AS updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_base_id ORDER BY moment DESC, gone DESC, {_GREATEST}) AS k FROM states)
+WHERE k = 1 AND gone = 0"""
+
+
+def _merged(name: str) -> str:
+    return f"nfc_normalize(lower(trim(regexp_replace({name}, '[\\s\\p{{Z}}]+', ' ', 'g'))))"
+
+
+BRAND_MARKET_SHARE = f"""WITH monthly AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_base_id, month
+      ORDER BY updated_at DESC, {_GREATEST}, created_at DESC NULLS LAST) AS k
+    FROM (SELECT *, {hash_diff()} AS product_hash_diff FROM products WHERE regexp_full_match(month, '[0-9]{{4}}-(0[1-9]|1[0-2])')))
+  WHERE k = 1
+),
+brands AS (
+  SELECT month, {_merged('category')} AS category, nullif({_merged('brand')}, '') AS brand, count(*) AS n_products, sum(revenue) AS revenue
+  FROM monthly GROUP BY ALL
+)
+SELECT month, category, brand, n_products, CAST(revenue AS DECIMAL(38,2)) AS revenue,
+       CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY month, category) AS DOUBLE), 0) AS share
+FROM brands"""
+
 REFERENCE = {
+    "source_replica": SOURCE_REPLICA,
+    "brand_market_share": BRAND_MARKET_SHARE,
     "source_change_sync": SOURCE_CHANGE_SYNC,
     "warehouse_resume": WAREHOUSE_RESUME,
     "deal_onboarding": DEAL_ONBOARDING,

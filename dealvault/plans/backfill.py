@@ -59,7 +59,11 @@ def stamp(df: DataFrame, load_time: str, source: str = SOURCE_BACKFILL) -> DataF
 
 def backfill_rows(products: DataFrame, rules: R.RuleSet, load_time: str = DEFAULT_LOAD_TIME) -> DataFrame:
     """Landing rows: one per (latest product version, matching deal of ``rules``)."""
-    tagged = R.fan_out(latest_source(products).select(*BUSINESS_COLUMNS), rules)
+    return landing_of(R.fan_out(latest_source(products).select(*BUSINESS_COLUMNS), rules), load_time)
+
+
+def landing_of(tagged: DataFrame, load_time: str = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Source rows with their ``deal_name`` as landing rows of one load."""
     rows = hashing.with_landing_keys(stamp(tagged, load_time))
     for f in LANDING.fields:
         if f.name not in rows.columns:

@@ -20,7 +20,7 @@ VERSION = "part string, folder string"
 WHOLE = ""
 
 
-def _version(spark: SparkSession, root: str) -> int:
+def version(spark: SparkSession, root: str) -> int:
     """Number of the last finished version; 0 if there is none."""
     numbers = sorted((int(n) for n in folder_names(spark, f"{root}/versions")), reverse=True)
     return next((n for n in numbers if exists(spark, f"{root}/versions/{n}/_SUCCESS")), 0)
@@ -28,10 +28,10 @@ def _version(spark: SparkSession, root: str) -> int:
 
 def folders(spark: SparkSession, root: str) -> dict[str, str]:
     """The folder of each part of the table."""
-    version = _version(spark, root)
-    if not version:
+    last = version(spark, root)
+    if not last:
         return {}
-    return {r.part: r.folder for r in spark.read.schema(VERSION).parquet(f"{root}/versions/{version}").collect()}
+    return {r.part: r.folder for r in spark.read.schema(VERSION).parquet(f"{root}/versions/{last}").collect()}
 
 
 def read(spark: SparkSession, root: str, schema, parts: list[str] | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def read(spark: SparkSession, root: str, schema, parts: list[str] | None = None)
 
 def _publish(spark: SparkSession, root: str, current: dict[str, str]) -> None:
     rows = spark.createDataFrame(sorted(current.items()), VERSION).coalesce(1)
-    rows.write.mode("overwrite").parquet(f"{root}/versions/{_version(spark, root) + 1}")
+    rows.write.mode("overwrite").parquet(f"{root}/versions/{version(spark, root) + 1}")
 
 
 def replace(df: DataFrame, root: str) -> DataFrame:
