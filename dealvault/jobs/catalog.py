@@ -95,6 +95,7 @@ JOBS = {
     "feed_freshness": feed_jobs.feed_freshness,
     "warehouse_resume": warehouse_jobs.warehouse_resume,
     "live_warehouse": warehouse_jobs.live_warehouse,
+    "membership_audit": warehouse_jobs.membership_audit,
     "source_replica": warehouse_jobs.source_replica,
     "brand_market_share": warehouse_jobs.brand_market_share,
     "deal_onboarding": warehouse_jobs.deal_onboarding,

@@ -91,6 +91,8 @@ def _states(spark: SparkSession, tables_dir: str) -> DataFrame:
         "load_date",
         hashing.product_hash_diff(F.col("product_name"), F.col("price"), F.col("revenue")).alias("product_hash_diff"),
         F.lit(0).alias("is_delete"),
+        F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("long").alias("offset"),
     )
     typed = cdc.with_typed(cdc.classify(messages(spark, tables_dir)).where(F.col("outcome").isin("valid", "tombstone")))
     is_delete = F.col("outcome") == "tombstone"
@@ -100,7 +102,7 @@ def _states(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition", "offset", F.coalesce(image, "image_fingerprint").alias("image"),
     )
     once = pick_per_key(changes, ["image"], ["partition", "offset"], greatest=False)
-    return source.unionByName(once.drop("image", "partition", "offset"))
+    return source.unionByName(once.drop("image"))
 
 
 def deal_membership_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,6 +110,11 @@ def deal_membership_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return membership.stays(membership.deals_over_time(_states(spark, tables_dir), rule_set(spark, tables_dir)))
 
 
+def membership_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each product entered or left each deal: the message that caused it and the conditions that no longer held."""
+    return membership.turns(_states(spark, tables_dir), rule_set(spark, tables_dir))
+
+
 def dim_product_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reporting table of linked products and deals: current attributes, latest sales, and whether the product is still in."""
     rows = landing(spark, tables_dir)

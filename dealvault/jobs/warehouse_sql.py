@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dealvault.jobs.load_sql import backfill
-from dealvault.jobs.sql_fragments import BUSINESS, DEALS, RULES_NORM, h, hash_diff, matches
+from dealvault.jobs.sql_fragments import BUSINESS, DEALS, RULES_NORM, condition, h, hash_diff, matches
 from dealvault.jobs.vault_sql import LANDING, VAULT
 
 _COLUMNS = [c.strip() for c in BUSINESS.split(",")]
@@ -159,6 +159,35 @@ SELECT product_base_id, {', '.join(['NULL'] * len(_COLUMNS))}, CAST(change_times
        NULL, NULL, NULL, NULL, 'd', CAST(change_timestamp AS TIMESTAMP)
 FROM product_changes_log WHERE operation_type = 'd'"""
 
+MEMBERSHIP_AUDIT = f"""WITH {LANDING},
+states AS (
+  SELECT *, row_number() OVER () AS rid FROM (
+    SELECT {BUSINESS}, product_hash_diff, TIMESTAMP '2025-01-01 00:00:00' AS moment, 0 AS gone, NULL::INTEGER AS part, NULL::BIGINT AS off FROM latest
+    UNION ALL
+    SELECT {BUSINESS}, {hash_diff()}, change_ts, 0, partition, "offset" FROM records WHERE copy_no = 1
+    UNION ALL
+    SELECT product_base_id, {', '.join(['NULL'] * (len(_COLUMNS) - 1))}, NULL, change_ts, 1, partition, "offset" FROM classified WHERE outcome = 'tombstone')
+),
+last_states AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_base_id, moment
+    ORDER BY gone DESC, {_GREATEST}, part NULLS FIRST, off) AS k FROM states)
+  WHERE k = 1
+),
+tested AS (
+  SELECT p.rid, r.deal_name, list(r.rule_no ORDER BY r.rule_no) FILTER (WHERE NOT {condition()}) AS failed
+  FROM last_states p CROSS JOIN rules_norm r GROUP BY p.rid, r.deal_name
+),
+turns AS (
+  SELECT * FROM (
+    SELECT *, lag(is_in, 1, false) OVER (PARTITION BY product_base_id, deal_name ORDER BY moment) AS was_in FROM (
+      SELECT s.*, t.deal_name, t.failed, s.gone = 0 AND t.failed IS NULL AS is_in FROM last_states s JOIN tested t ON t.rid = s.rid))
+  WHERE is_in <> was_in
+)
+SELECT product_base_id, deal_name, moment AS changed_at,
+       CASE WHEN is_in THEN 'entered' WHEN gone = 1 THEN 'deleted' ELSE 'left' END AS event,
+       part AS partition, off AS "offset", CASE WHEN is_in OR gone = 1 THEN []::INTEGER[] ELSE failed END AS failed_rules
+FROM turns"""
+
 SOURCE_REPLICA = f"""WITH {LANDING},
 states AS (
   SELECT {BUSINESS}, product_hash_diff, CAST(updated_at AS TIMESTAMP) AS moment, 0 AS gone FROM latest
@@ -192,6 +221,7 @@ SELECT month, category, brand, n_products, CAST(revenue AS DECIMAL(38,2)) AS rev
 FROM brands"""
 
 REFERENCE = {
+    "membership_audit": MEMBERSHIP_AUDIT,
     "source_replica": SOURCE_REPLICA,
     "brand_market_share": BRAND_MARKET_SHARE,
     "source_change_sync": SOURCE_CHANGE_SYNC,
