@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from dealvault.llm.arrow_text import add_columns, as_text
 
 DIMENSIONS = 1024
-#: Most documents that the prototypes are learned from.
-FIT_ROWS = 12_000
+#: Most documents that the prototype of a language is learned from.
+FIT_ROWS = 3_000
 UNKNOWN = "und"
 _BLOCK, _COLUMNS = 256, 4096
 
@@ -70,10 +70,15 @@ class Profiles:
         whole = (text[2:] == text[:-2]) & (letter[1:-1] | letter[2:] & letter[:-2])
         keys = (codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:])[whole]
         known, column = np.unique(keys, return_inverse=True)
-        counts = np.bincount(text[2:][whole] * len(known) + column, minlength=len(texts) * len(known))[: len(texts) * len(known)].reshape(len(texts), -1).astype(np.float32)
+        order = np.argsort(column, kind="stable")
+        column, text = column[order], text[2:][whole][order]
         out = np.zeros((len(texts), self.dimensions), np.float32)
+        # Texts in scripts of many letters have millions of trigrams: some at a time.
         for start in range(0, len(known), _COLUMNS):
-            out += counts[:, start : start + _COLUMNS] @ self._trigrams(known[start : start + _COLUMNS])
+            end = min(start + _COLUMNS, len(known))
+            some = slice(*np.searchsorted(column, [start, end]))
+            counts = np.bincount(text[some] * (end - start) + column[some] - start, minlength=len(texts) * (end - start))
+            out += counts[: len(texts) * (end - start)].reshape(len(texts), -1).astype(np.float32) @ self._trigrams(known[start:end])
         return out
 
 
@@ -82,13 +87,13 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def learn_prototypes(documents: DataFrame, text: str = "text", lang: str = "lang", max_rows: int = FIT_ROWS) -> dict[str, np.ndarray]:
-    """A unit vector for each language, from about ``max_rows`` documents chosen by the hash of their text.
+    """A unit vector for each language, from about ``max_rows`` of its documents, chosen by the hash of their text.
 
     Rows without a language or text teach nothing. Each task adds up its own documents first.
     """
     known = documents.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    share = max_rows / max(known.count(), max_rows)
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < int(share * 1_000_003))
+    shares = known.groupBy("lang").agg((F.lit(max_rows) / F.greatest(F.count(F.lit(1)), F.lit(max_rows))).alias("share"))
+    sample = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("share") * 1_000_003).select("lang", "text")
 
     def run(batches):
         profiles, sums = Profiles(), {}

@@ -63,20 +63,23 @@ def best_fit(sizes: np.ndarray, width: int) -> list[list[int]]:
     return rows
 
 
-def pack(df: DataFrame, width: int = 2048, padding: int = 65_535, id_column: str = "doc_id", ids: str = "token_ids") -> DataFrame:
+def pack(df: DataFrame, width: int = 2048, vocabulary_size: int = 65_535, id_column: str = "doc_id", ids: str = "token_ids") -> DataFrame:
     """Rows of ``width`` token ids, filled with whole documents where they fit.
 
     A longer document is cut into pieces of ``width`` tokens and a rest; no token
     is lost. Each result row has ``ids`` (unsigned little-endian integers of two
-    bytes, or four if the padding id needs them; padded at the end), ``doc_ids``
-    and ``doc_starts`` (each segment's document and its place in it), and
-    ``segment_ends`` (cumulative lengths from 0, as variable-length attention
-    takes them). Positions start again from 0 at each segment. Documents without tokens take no
-    room and are left out.
+    bytes, or four for a vocabulary of over 65,535 tokens; padded at the end with
+    the largest value), ``positions`` (integers of the same kind that start again from 0
+    at each segment), ``doc_ids`` and ``doc_starts`` (each segment's document and
+    its place in it), and ``segment_ends`` (cumulative lengths from 0, as
+    variable-length attention takes them). An id outside the vocabulary is an
+    error. Documents without tokens take no room and are left out.
     """
-    kind = np.dtype("<u2" if padding < 1 << 16 else "<u4")
+    kind = np.dtype("<u2" if vocabulary_size < 1 << 16 and width < 1 << 16 else "<u4")
+    padding = np.iinfo(kind).max
     schema = T.StructType([
         T.StructField("ids", T.BinaryType()),
+        T.StructField("positions", T.BinaryType()),
         T.StructField("doc_ids", T.ArrayType(T.LongType())),
         T.StructField("doc_starts", T.ArrayType(T.LongType())),
         T.StructField("segment_ends", T.ArrayType(T.IntegerType())),
@@ -85,19 +88,24 @@ def pack(df: DataFrame, width: int = 2048, padding: int = 65_535, id_column: str
     def packed(docs: list, starts: list[int], pieces: list[np.ndarray]) -> pa.RecordBatch:
         rows = best_fit(np.array([len(p) for p in pieces]), width)
         matrix = np.full((len(rows), width), padding, kind)
+        places = np.zeros_like(matrix)
         ends = []
-        for line, row in zip(matrix, rows):
+        for line, place, row in zip(matrix, places, rows):
             joined = np.concatenate([pieces[i] for i in row])
             line[: len(joined)] = joined
+            place[: len(joined)] = np.concatenate([np.arange(len(pieces[i])) for i in row])
             ends.append(np.cumsum([0, *(len(pieces[i]) for i in row)]).tolist())
-        columns = [[r.tobytes() for r in matrix], [[docs[i] for i in r] for r in rows], [[starts[i] for i in r] for r in rows], ends]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32())))], names=schema.names)
+        columns = [[r.tobytes() for r in matrix], [r.tobytes() for r in places], [[docs[i] for i in r] for r in rows], [[starts[i] for i in r] for r in rows], ends]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32())))], names=schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, starts, pieces, held = [], [], [], 0
         for batch in batches:
             arrays = batch.column(1)
-            flat = arrays.flatten().to_numpy().astype(kind)
+            flat = arrays.flatten().to_numpy()
+            if len(flat) and (flat.min() < 0 or flat.max() >= vocabulary_size):
+                raise ValueError(f"token ids from {flat.min()} to {flat.max()} do not fit a vocabulary of {vocabulary_size}")
+            flat = flat.astype(kind)
             sizes = np.array(arrays.value_lengths().fill_null(0))
             begin = np.cumsum(sizes) - sizes
             for doc, start, size in zip(batch.column(0).to_pylist(), begin.tolist(), sizes.tolist()):

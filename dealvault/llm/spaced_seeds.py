@@ -40,11 +40,12 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, least_overlap
 
     ``overlap`` is the largest share of tokens that stand in the document in the
     same places, from ``least_overlap`` on: of a whole passage, or of any 20
-    tokens in a row of it, so that partial quotations are found too. Items of
-    fewer than seven words are too common to tell and never match; nulls have no
-    words.
+    tokens in a row of it, so that partial quotations are found too. An item of
+    fewer than seven words is too common to tell inside a text and matches only a
+    document that has no other words; nulls have no words.
     """
-    items = once(benchmark.select("item_id", "text"), item=_tokens(F.coalesce("text", F.lit("")))).drop("text").where(F.size("item") >= SPAN)
+    every = once(benchmark.select("item_id", "text"), item=_tokens(F.coalesce("text", F.lit("")))).drop("text")
+    items = every.where(F.size("item") >= SPAN)
     starts = F.when(F.size("item") <= PASSAGE, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.size("item") - PASSAGE // 2, F.lit(PASSAGE // 2)))
     passages = items.select("item_id", "item", F.explode(starts).alias("start")).select("item_id", F.slice("item", F.col("start") + 1, PASSAGE).alias("passage"))
     passages = passages.select("item_id", "passage", F.xxhash64("passage").alias("part"))
@@ -53,18 +54,24 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, least_overlap
         seeds, passages = F.broadcast(seeds), F.broadcast(passages)
 
     rows = documents.select(F.col(id_column).alias("id"), content_key(F.col(text)).alias("content"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    hits = _seeds(once(rows, tokens=_tokens(F.col("text"))), "tokens", "id", "content").join(seeds, "seed")
-    hits = hits.select(F.col("id").alias("id2"), F.col("content").alias("content2"), "item_id", "part", (F.col("at") - F.col("place")).alias("start")).distinct()
-
-    # Only texts with a hit are read again, for the words around it.
-    both = rows.join(hits, F.col("id").eqNullSafe(F.col("id2")) & (F.col("content") == F.col("content2"))).join(passages, ["item_id", "part"])
-    both = once(both.select("id", "content", "item_id", "start", "passage", "text"), tokens=_tokens(F.col("text"))).drop("text")
+    worded = once(rows, tokens=_tokens(F.col("text"))).drop("text")
+    hits = _seeds(worded, "tokens", "id", "content").join(seeds, "seed")
+    hits = hits.select("id", "content", "item_id", "part", (F.col("at") - F.col("place")).alias("start"))
+    hits = hits.groupBy(F.col("id").alias("id2"), F.col("content").alias("content2")).agg(F.collect_set(F.struct("item_id", "part", "start")).alias("hits"))
+
+    # Only texts with a hit are read again, once, for the words around each hit.
+    both = rows.join(hits, F.col("id").eqNullSafe(F.col("id2")) & (F.col("content") == F.col("content2")))
+    both = once(both.select("id", "content", "hits", "text"), tokens=_tokens(F.col("text"))).drop("text")
+    around = F.transform("hits", lambda h: F.struct(h["item_id"].alias("item_id"), h["part"].alias("part"), F.transform(F.sequence(F.lit(0), F.lit(PASSAGE - 1)), lambda k: F.get("tokens", h["start"] + k)).alias("stretch")))
+    both = both.select("id", "content", F.inline(around)).join(passages, ["item_id", "part"])
     # Bit k of ``same`` says whether token k of the passage stands in its place.
-    bits = F.transform("passage", lambda token, k: F.when(F.get("tokens", F.col("start") + k) == token, F.call_function("shiftleft", F.lit(1).cast("long"), k)).otherwise(F.lit(0).cast("long")))
-    both = once(both.select("id", "content", "item_id", "start", "passage", "tokens"), same=F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)))
+    bits = F.transform("passage", lambda token, k: F.when(F.get("stretch", k) == token, F.call_function("shiftleft", F.lit(1).cast("long"), k)).otherwise(F.lit(0).cast("long")))
+    both = once(both.select("id", "content", "item_id", "passage", "stretch"), same=F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)))
     stretches = [F.bit_count(F.shiftrightunsigned("same", k).bitwiseAND(F.lit((1 << STRETCH) - 1))) for k in range(PASSAGE - STRETCH + 1)]
     overlap = F.greatest(F.bit_count("same") / F.size("passage"), F.greatest(*stretches) / F.least(F.size("passage"), F.lit(STRETCH)))
     found = both.select("id", "content", "item_id", overlap.alias("overlap")).where(F.col("overlap") >= least_overlap)
+    short = every.where(F.size("item").between(1, SPAN - 1)).select("item_id", F.col("item").alias("tokens"))
+    found = found.unionByName(worded.where(F.size("tokens") < SPAN).join(short, "tokens").select("id", "content", "item_id", F.lit(1.0).alias("overlap")))
     return found.groupBy("id", "content", "item_id").agg(F.max("overlap").alias("overlap")).withColumnRenamed("id", id_column)
 
 

@@ -47,11 +47,23 @@ def record(page_id: int, url: str, payload: bytes, refers_to: int | None) -> byt
     return packer.compress("\r\n".join(head).encode() + block + b"\r\n\r\n") + packer.flush()
 
 
+def _differs(stated: str | None, data: bytes) -> bool:
+    """Whether data contradicts its stated digest; digests are optional and may be of other kinds."""
+    return stated is not None and stated.lower().startswith("sha1:") and stated[5:].upper() != digest(data)
+
+
+def _page(record_id: str | None) -> int | None:
+    """The page that a record id of this module names."""
+    name = (record_id or "").strip("<>")
+    return int(name.removeprefix(_URN)) if name.startswith(_URN) else None
+
+
 class ArchiveReader:
     """Records of an archive stream, in order: (headers, block). Holds one record at a time.
 
     Each gzip member is inflated as its bytes arrive. The block is framed by its
-    Content-Length and checked against its digest; a cut or damaged record raises ``ValueError``.
+    Content-Length and checked against its SHA-1 digest if it states one; a cut or
+    damaged record raises ``ValueError``.
     """
 
     def __init__(self, stream):
@@ -81,8 +93,8 @@ class ArchiveReader:
             if not found or not version.startswith("WARC/") or size < 0 or body[size:] != b"\r\n\r\n":
                 raise ValueError(f"record {headers.get('warc-record-id')} is not framed by its length")
             block = body[:size]
-            if headers["warc-block-digest"] != f"sha1:{digest(block)}":
-                raise ValueError(f"record {headers['warc-record-id']} does not match its digest")
+            if _differs(headers.get("warc-block-digest"), block):
+                raise ValueError(f"record {headers.get('warc-record-id')} does not match its digest")
             yield headers, block
 
 
@@ -127,7 +139,11 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = 0) -> Data
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Records of the archives: ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_bytes``, ``payload_digest`` and ``payload`` (null for a revisit)."""
+    """Records of the archives: ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_bytes``, ``payload_digest`` and ``payload`` (null for a revisit).
+
+    Archives may come from elsewhere: records of other types are passed over, and
+    ids that do not name a page are null.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = _store(folder)
@@ -135,13 +151,17 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
             rows, held = [], 0
             with store.open_input_stream(path, compression=None) as stream:
                 for headers, block in ArchiveReader(stream):
+                    if headers.get("warc-type") not in ("response", "revisit"):
+                        continue
                     http, _, payload = block.partition(b"\r\n\r\n")
-                    size = int(dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])["Content-Length"])
-                    whole, stated = headers["warc-type"] == "response", headers["warc-payload-digest"].removeprefix("sha1:")
-                    if whole and (len(payload) != size or digest(payload) != stated):
-                        raise ValueError(f"record {headers['warc-record-id']} does not match its payload digest")
-                    ids = [int(headers[h].strip("<>").removeprefix(_URN)) if h in headers else None for h in ("warc-record-id", "warc-refers-to")]
-                    rows.append((ids[0], headers["warc-target-uri"], headers["warc-type"], ids[1], size, stated, payload if whole else None))
+                    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in http.decode("latin-1").split("\r\n")[1:])}
+                    whole, stated = headers["warc-type"] == "response", headers.get("warc-payload-digest")
+                    if whole and _differs(stated, payload):
+                        raise ValueError(f"record {headers.get('warc-record-id')} does not match its payload digest")
+                    size = len(payload) if whole else int(fields.get("content-length", 0))
+                    stated = stated.split(":", 1)[-1] if stated else digest(payload) if whole else None
+                    ids = [_page(headers.get(name)) for name in ("warc-record-id", "warc-refers-to")]
+                    rows.append((ids[0], headers.get("warc-target-uri"), headers["warc-type"], ids[1], size, stated, payload if whole else None))
                     held += len(payload)
                     if held > READ_BYTES * 8:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)

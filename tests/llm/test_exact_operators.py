@@ -72,6 +72,17 @@ def test_packing_loses_no_token(spark, docs, tokens):
     assert len(packed) <= 1.1 * sum(len(k[1]) * n for k, n in expected.items()) / 100 + 5
 
 
+def test_packing_keeps_large_ids_and_restarts_positions(spark):
+    import numpy as np
+
+    df = spark.createDataFrame([(1, [70_000, 5, 65_535]), (2, [9, 8])], "doc_id long, token_ids array<int>").coalesce(1)
+    row = packing.pack(df, width=6, vocabulary_size=100_000).first()
+    assert np.frombuffer(row.ids, "<u4").tolist() == [70_000, 5, 65_535, 9, 8, 2**32 - 1]
+    assert np.frombuffer(row.positions, "<u4").tolist() == [0, 1, 2, 0, 1, 0]
+    with pytest.raises(Exception, match="do not fit"):
+        packing.pack(df, width=6).collect()
+
+
 def _ledger(text):
     words = (text or "").encode().split()
     windows = defaultdict(list)
@@ -241,5 +252,17 @@ def test_damaged_archives_are_refused():
             list(warc_archive.ArchiveReader(io.BytesIO(broken)))
 
 
+def test_archives_from_elsewhere_are_read():
+    # A made-up record without digests, and one that describes the archive.
+    import gzip
+
+    def member(kind, block, *more):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:1>", *more, f"Content-Length: {len(block)}", "", ""]
+        return gzip.compress("\r\n".join(head).encode() + block + b"\r\n\r\n")
+
+    data = member("warcinfo", b"software: x") + member("response", b"HTTP/1.1 200 OK\r\n\r\nhi", "WARC-Target-URI: http://a/")
+    assert [(h["warc-type"], len(block)) for h, block in warc_archive.ArchiveReader(io.BytesIO(data))] == [("warcinfo", 11), ("response", 21)]
+
+
 def test_vocabulary_path_can_be_given():
     assert corpus_queries.vocabulary(os.environ["TOKENIZER_DIR"])[:1] == corpus_queries.vocabulary()[:1]

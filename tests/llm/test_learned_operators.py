@@ -88,3 +88,11 @@ def test_benchmark_passages_with_changed_words(spark, monkeypatch):
     clean = spaced_seeds.without_benchmark(docs, benchmark)
     assert clean.columns == docs.columns and clean.count() == docs.count() - len(expected)
     assert spaced_seeds.without_benchmark(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_short_items_match_only_whole_documents(spark):
+    # Made-up items and texts.
+    docs = spark.createDataFrame([(1, "Is it so?"), (2, "is it so, or is it not"), (3, ""), (4, "w " * 3000)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "is it so"), (8, ""), (9, None), (10, "w " * 70)], "item_id long, text string")
+    found = spaced_seeds.benchmark_passages(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.overlap) for r in found) == [(1, 7, 1.0), (4, 10, 1.0)]
