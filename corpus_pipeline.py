@@ -5,7 +5,7 @@ Each stage takes the documents that the one before it kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.llm import byte_bpe, corpus_queries, line_windows, ordinal_quality, simhash_links, spaced_seeds
@@ -13,16 +13,33 @@ from dealvault.llm.expressions import content_key
 from dealvault.session import fresh_dir
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Id and text, with all columns as they are in one more, out of reach of the names that operators add."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document row"))
+
+
+def _unpacked(df: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, some of them ``changed``."""
+    columns = {c: F.col("text") if c == "text" else F.col(f"`document row`.`{c}`") for c in docs.columns}
+    return df.select(*[changed.get(c, column).alias(c) for c, column in columns.items()])
+
+
 def select_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the ordinal classifier, fitted on the labelled ones among them, selects."""
     model = ordinal_quality.fit_ratings(docs, corpus_queries.ratings(spark, tables))
-    return ordinal_quality.grade_documents(docs, model).where("kept").select(docs.columns)
+    return _unpacked(ordinal_quality.grade_documents(_packed(docs), model).where("kept"), docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without lines that repeat an earlier passage; those with nothing else left go."""
-    out = line_windows.drop_repeated_lines(docs).where("removed_lines = 0 or text rlike '\\\\S'")
-    return out.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Documents without lines that repeat an earlier passage; those with nothing else left go.
+
+    ``n_chars``, if there is one, follows the text.
+    """
+    out = line_windows.drop_repeated_lines(_packed(docs)).where("removed_lines = 0 or text rlike '\\\\S'")
+    if "n_chars" not in docs.columns:
+        return _unpacked(out, docs)
+    length = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("`document row`.n_chars"))
+    return _unpacked(out, docs, n_chars=length.cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -31,10 +48,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     Different texts under one id, or without one, are documents of their own:
     the hash of the text decides between them. A missing id comes last.
     """
-    keyed = docs.withColumn("document key", F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), content_key(F.col("text")).alias("content")))
+    keyed = _packed(docs).withColumn("document key", F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), content_key(F.col("text")).alias("content")))
     groups = simhash_links.near_duplicates(keyed, id_column="document key")
     first = groups.where(F.col("document key") == F.col("component_id")).select("document key").distinct()
-    return keyed.join(first, "document key", "left_semi").dropDuplicates(["document key"]).select(docs.columns)
+    return keyed.join(first, "document key", "left_semi").dropDuplicates(["document key"]).transform(_unpacked, docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
