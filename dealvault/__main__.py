@@ -1,10 +1,12 @@
 """Run one job from the command line and show or save its result.
 
     python -m dealvault <job> <tables_dir> [--show N] [--out PATH]
+    python -m dealvault live_warehouse <tables_dir> --warehouse PATH [--kafka SERVERS TOPIC]
 
 ``tables_dir`` holds the input tables as ``<name>.parquet``. Without
 ``spark.checkpoint.dir`` set, a local run keeps its work folders in a fresh
-temporary folder.
+temporary folder. ``--warehouse`` continues the warehouse stored there (or begins
+one): deals it does not know are backfilled, then new messages are landed and loaded.
 """
 
 from __future__ import annotations
@@ -21,9 +23,14 @@ def main() -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--warehouse", help="folder of a lasting warehouse, for live_warehouse")
+    parser.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="read the feed from Kafka, for live_warehouse")
     args = parser.parse_args()
+    if (args.warehouse or args.kafka) and args.job != "live_warehouse":
+        parser.error("--warehouse and --kafka belong to live_warehouse")
     spark = local_session()
-    df = JOBS[args.job](spark, args.tables_dir)
+    options = {"root": args.warehouse, "kafka": args.kafka} if args.job == "live_warehouse" else {}
+    df = JOBS[args.job](spark, args.tables_dir, **options)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:
