@@ -58,13 +58,15 @@ class Vocabulary:
 class MergeReplay:
     """Encodes sets of words by one replay of the merges over all of them.
 
-    Ranks are taken from the lowest; a rank merges at its first position in
-    every word at once. Later positions in the same word wait for their next
-    turn, since the merge may have made a pair of lower rank there.
+    Ranks are taken from the lowest, and a rank merges at all its positions at
+    once. Only where a merge makes a pair of lower rank do the later positions
+    of the word wait for their next turn.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        parts, merged = [vocabulary.pairs >> 32, vocabulary.pairs & 0xFFFFFFFF], vocabulary.merged
+        self.unordered = set(np.concatenate([part[merged < part] for part in parts]).tolist())
         self.whole = {t: i for i, t in enumerate(vocabulary.tokens)}
         self.single = np.array([self.whole[bytes([b])] for b in range(256)], np.int32)
 
@@ -100,28 +102,44 @@ class MergeReplay:
         while ranks:
             rank = heappop(ranks)
             at = places.pop(rank)
-            at = np.sort(np.concatenate(at)) if len(at) > 1 else at[0]
-            at = at[rank_at[at] == rank]  # an earlier merge may have taken one of the two
+            at = np.unique(np.concatenate(at))
+            entered = at = at[rank_at[at] == rank]  # an earlier merge may have taken one of the two
             if not len(at):
                 continue
-            owner = word[at]
-            first = np.append(True, owner[1:] != owner[:-1])
-            if not first.all():
-                later = at[~first]
-                heappush(ranks, rank)
-                places[rank].append(later)
-                at = at[first]
+            at = at[_alternate(after[at[:-1]] == at[1:])]
+            if rank in self.unordered:
+                at = at[~self._wait(rank, at, ids, before, after, word)]
             gone = after[at]
-            right, left = after[gone], before[at]
+            right = after[gone]
             ids[at], ids[gone], rank_at[gone] = rank, -1, -1
             after[at], before[right] = right, at
+            left = before[at]
             left, above = left[left >= 0], at[left >= 0]
             rank_at[at] = self.vocabulary.rank(ids[at], ids[right])
             rank_at[left] = self.vocabulary.rank(ids[left], ids[above])
             found(np.concatenate([at, left]))
+            if rank in self.unordered:
+                found(entered[rank_at[entered] == rank])
         alive = np.concatenate([[0], np.cumsum(ids >= 0)])
         return ids[ids >= 0], np.diff(alive[ends], prepend=0)
 
+    def _wait(self, rank: int, at: np.ndarray, ids: np.ndarray, before: np.ndarray, after: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Whether an earlier merge in the same word makes a pair of lower rank, which comes first."""
+        right = after[after[at]]
+        left = np.where(np.append(False, right[:-1] == at[1:]), rank, ids[before[at]])
+        token = np.full(len(at), rank, np.int32)
+        made = np.stack([self.vocabulary.rank(left, token), self.vocabulary.rank(token, ids[right])])
+        lower = ((made >= 0) & (made < rank)).any(axis=0)
+        earlier = np.cumsum(lower) - lower
+        return earlier > earlier[np.searchsorted(word[at], word[at])]
+
+
+def _alternate(overlaps: np.ndarray) -> np.ndarray:
+    """Every other one of positions that each overlap the next, from the first; all others."""
+    at = np.arange(len(overlaps) + 1)
+    start = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, at))
+    return (at - start) % 2 == 0
+
 
 class Encoder:
     """Encodes texts, with a table of the words met so far."""

@@ -51,6 +51,28 @@ def test_encoding_of_random_text(tokens):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [encoding.encode_ordinary(t) for t in texts]
 
 
+def test_encoding_with_ranks_below_those_of_their_parts():
+    """Vocabularies made up so that a merge often allows one of lower rank."""
+    for seed in range(100):
+        rng = random.Random(seed)
+        longer = list({bytes(rng.choice(b"abc") for _ in range(rng.randint(2, 5))) for _ in range(30)})
+        vocabulary = [bytes([i]) for i in range(256)] + longer
+        encoding = tiktoken.Encoding("test", pat_str="[a-z]+", mergeable_ranks={t: i for i, t in enumerate(vocabulary)}, special_tokens={})
+        words = ["".join(rng.choice("abc") for _ in range(rng.randint(1, 40))) for _ in range(50)]
+        ids, sizes = byte_bpe.MergeReplay(byte_bpe.Vocabulary.of(vocabulary)).encode([w.encode() for w in words])
+        ends = [0, *sizes.cumsum().tolist()]
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [encoding.encode_ordinary(w) for w in words]
+
+
+def test_encoding_of_one_long_word(tokens):
+    """As many turns as there are ranks at most, however long the word."""
+    rng = random.Random(5)
+    word = "".join(rng.choice("etaoinshrdlucmfwyp") for _ in range(200_000))
+    encoding = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
+    ids, _ = byte_bpe.Encoder(byte_bpe.Vocabulary.of(tokens)).encode([word])
+    assert ids.tolist() == encoding.encode_ordinary(word)
+
+
 def test_packing_loses_no_token(spark, docs, tokens):
     import numpy as np
 
