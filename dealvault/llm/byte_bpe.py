@@ -102,23 +102,28 @@ class MergeReplay:
         while ranks:
             rank = heappop(ranks)
             at = places.pop(rank)
-            at = np.unique(np.concatenate(at))
+            at = np.sort(np.concatenate(at)) if len(at) > 1 else at[0]
             entered = at = at[rank_at[at] == rank]  # an earlier merge may have taken one of the two
             if not len(at):
                 continue
-            at = at[_alternate(after[at[:-1]] == at[1:])]
-            if rank in self.unordered:
-                at = at[~self._wait(rank, at, ids, before, after, word)]
+            owner = word[at]
+            if several := bool((owner[1:] == owner[:-1]).any()):
+                at = at[_alternate(after[at[:-1]] == at[1:])]
+                if rank in self.unordered:
+                    at = at[~self._wait(rank, at, ids, before, after, word)]
             gone = after[at]
             right = after[gone]
             ids[at], ids[gone], rank_at[gone] = rank, -1, -1
             after[at], before[right] = right, at
             left = before[at]
-            left, above = left[left >= 0], at[left >= 0]
+            other = left >= 0
+            if several:
+                other[1:] &= left[1:] != at[:-1]  # those have just merged themselves
+            left, above = left[other], at[other]
             rank_at[at] = self.vocabulary.rank(ids[at], ids[right])
             rank_at[left] = self.vocabulary.rank(ids[left], ids[above])
             found(np.concatenate([at, left]))
-            if rank in self.unordered:
+            if several and rank in self.unordered:
                 found(entered[rank_at[entered] == rank])
         alive = np.concatenate([[0], np.cumsum(ids >= 0)])
         return ids[ids >= 0], np.diff(alive[ends], prepend=0)
