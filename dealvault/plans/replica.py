@@ -22,7 +22,7 @@ from dealvault.operators.versions import pick_per_key
 from dealvault.plans.backfill import latest_source
 from dealvault.schemas import BUSINESS_COLUMNS, BUSINESS_FIELDS
 from dealvault.session import checkpoint_root
-from dealvault.sources import published, sinks
+from dealvault.sources import merged, published, sinks
 from dealvault.sources.tables import read_optional
 from dealvault.streaming.topic import run_available
 
@@ -48,7 +48,7 @@ class Replica:
 
         Each part reads the source as it is then.
         """
-        done = sinks.batch_ids(self.spark, self.log)
+        done = merged.batch_ids(self.spark, self.log)
         for part in range(parts):
             if f"snapshot-{part}-of-{parts}" not in done:
                 rows = products.where(F.pmod(F.xxhash64("product_base_id", F.lit(1)), F.lit(parts)) == part)

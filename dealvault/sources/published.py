@@ -40,7 +40,8 @@ def read(spark: SparkSession, root: str, schema, parts: list[str] | None = None)
     return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
 
 
-def _publish(spark: SparkSession, root: str, current: dict[str, str]) -> None:
+def publish(spark: SparkSession, root: str, current: dict[str, str]) -> None:
+    """Make these the parts of the table and their folders."""
     rows = spark.createDataFrame(sorted(current.items()), VERSION).coalesce(1)
     rows.write.mode("overwrite").parquet(f"{root}/versions/{version(spark, root) + 1}")
 
@@ -53,7 +54,7 @@ def replace(df: DataFrame, root: str) -> DataFrame:
     """
     folder = f"{root}/data/{uuid.uuid4().hex}"
     df.hint("rebalance").write.parquet(folder)
-    _publish(df.sparkSession, root, {WHOLE: folder})
+    publish(df.sparkSession, root, {WHOLE: folder})
     return read(df.sparkSession, root, df.schema)
 
 
@@ -63,7 +64,7 @@ def replace_parts(df: DataFrame, root: str, column: str, parts: list) -> None:
     df.where(F.col(column).isin(parts)).hint("rebalance", column).write.partitionBy(column).parquet(folder)
     kept = {part: old for part, old in folders(spark, root).items() if part not in map(str, parts)}
     written = [name for name in folder_names(spark, folder) if "=" in name]
-    _publish(spark, root, kept | {name.split("=", 1)[1]: f"{folder}/{name}" for name in written})
+    publish(spark, root, kept | {name.split("=", 1)[1]: f"{folder}/{name}" for name in written})
 
 
 def unused(spark: SparkSession, root: str) -> list[str]:

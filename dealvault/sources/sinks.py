@@ -14,9 +14,10 @@ from pyspark.sql import types as T
 
 from dealvault.schemas import LANDING, LANDING_COLUMNS
 from dealvault.session import fresh_dir
-from dealvault.sources.tables import exists, folder_names, read_optional
+from dealvault.sources import merged
+from dealvault.sources.merged import BATCH_COLUMN
+from dealvault.sources.tables import exists
 
-BATCH_COLUMN = "batch_id"
 # Landing files are partitioned on a copy of the deal name; the name itself
 # stays a data column, so every name (empty, digits only, any character)
 # reads back exactly as written, and filters on the copy prune folders.
@@ -79,15 +80,7 @@ def read_landing(spark: SparkSession, root: str, also: tuple[str, ...] = (), bat
 
     ``also`` names stored columns to add. With ``batches``, only those are read.
     """
-    rows = read_optional(spark, root, LANDING_STORED)
-    if batches is not None:
-        rows = rows.where(F.col(BATCH_COLUMN).isin(batches))
-    return rows.select(*LANDING_COLUMNS, *also)
-
-
-def batch_ids(spark: SparkSession, root: str) -> list[str]:
-    """The batches stored in a table."""
-    return [name.split("=", 1)[1] for name in folder_names(spark, root) if name.startswith(f"{BATCH_COLUMN}=")]
+    return merged.read(spark, root, LANDING_STORED, batches).select(*LANDING_COLUMNS, *also)
 
 
 def append_table(df: DataFrame, path: str) -> None:
