@@ -1,5 +1,8 @@
 """Work that is done once: parsing a message, building a load's rows, storing a batch."""
 
+from pyspark.sql import functions as F
+
+from dealvault.jobs import vault_jobs
 from dealvault.operators import cdc
 from dealvault.schemas import MESSAGES
 
@@ -7,3 +10,9 @@ from dealvault.schemas import MESSAGES
 def test_message_is_parsed_once(spark):
     plan = cdc.decode(spark.createDataFrame([], MESSAGES))._jdf.queryExecution().analyzed().toString()
     assert plan.count("parse_json(") == 2  # the message, and the check of text with a closing bracket
+
+
+def test_both_loads_take_the_same_rows(spark):
+    key = (F.rand() * 1e15).cast("long").alias("product_hash_key")
+    rows = spark.range(50).select(key, F.col("id").alias("product_business_key"))
+    assert vault_jobs._loaded_twice(spark, rows, "hub_product").count() == 50
