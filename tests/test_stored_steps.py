@@ -1,10 +1,14 @@
 """Work that is done once: parsing a message, building a load's rows, storing a batch."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from dealvault.jobs import vault_jobs
 from dealvault.operators import cdc
 from dealvault.schemas import MESSAGES
+from dealvault.sources import sinks
 
 
 def test_message_is_parsed_once(spark):
@@ -16,3 +20,11 @@ def test_both_loads_take_the_same_rows(spark):
     key = (F.rand() * 1e15).cast("long").alias("product_hash_key")
     rows = spark.range(50).select(key, F.col("id").alias("product_business_key"))
     assert vault_jobs._loaded_twice(spark, rows, "hub_product").count() == 50
+
+
+def test_rows_stored_for_now_go_again(spark):
+    with pytest.raises(ValueError), sinks.stored_for_now(spark.range(3), "some-rows") as rows:
+        folder = os.path.dirname(rows.inputFiles()[0].removeprefix("file://"))
+        assert rows.count() == 3
+        raise ValueError
+    assert not os.path.exists(folder)
