@@ -9,6 +9,7 @@ from dealvault.jobs import vault_jobs
 from dealvault.operators import cdc
 from dealvault.schemas import MESSAGES
 from dealvault.sources import sinks
+from dealvault.streaming.feed_sink import at_once
 
 
 def test_message_is_parsed_once(spark):
@@ -28,3 +29,15 @@ def test_rows_stored_for_now_go_again(spark):
         assert rows.count() == 3
         raise ValueError
     assert not os.path.exists(folder)
+
+
+def test_steps_at_once_all_end_before_an_error_is_raised(spark):
+    done = []
+
+    def fails():
+        raise ValueError
+
+    with pytest.raises(ValueError):
+        at_once(spark, fails, lambda: done.append(spark.range(5).count()))
+    assert done == [5]
+    assert at_once(spark, lambda: 1, lambda: 2) == [1, 2]
