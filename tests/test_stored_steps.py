@@ -1,15 +1,17 @@
-"""Work that is done once: parsing a message, building a load's rows, storing a batch."""
+"""Work that is done once: parsing a message, matching deals, building a load's rows, storing a batch."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from dealvault.jobs import vault_jobs
 from dealvault.operators import cdc
-from dealvault.schemas import MESSAGES
+from dealvault.operators import rules as R
+from dealvault.schemas import MESSAGES, RULES
 from dealvault.sources import sinks
-from dealvault.streaming.feed_sink import at_once
+from dealvault.streaming.feed_sink import FeedPaths, FeedWriter, at_once
 
 
 def test_message_is_parsed_once(spark):
@@ -17,6 +19,28 @@ def test_message_is_parsed_once(spark):
     assert plan.count("parse_json(") == 2  # the message, and the check of text with a closing bracket
 
 
+def test_deals_are_matched_once_and_compiled(spark):
+    rules = R.RuleSet({"deal-one": (R.Condition("deal-one", 1, "brand", "CONTAINS", "x", "AND"),)})
+    plan = R.fan_out(spark.range(3).select(F.col("id").cast("string").alias("brand")), rules)._jdf.queryExecution().analyzed()
+    optimized = spark._jsparkSession.sessionState().optimizer().execute(plan).toString()
+    assert "lambda" not in plan.toString()
+    assert optimized.count("deal-one") == 1
+
+
+def test_contains_folds_ascii_letters_only(spark):
+    texts = ["Caf\u00c9 A\\Eb", "caf\u00e9 a\\eB", "\u212a", "a.c", "abc", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "brand string")
+
+    def hits(value):
+        cond = R.Condition("d", 1, "brand", "CONTAINS", value, "AND")
+        return [r.hit for r in rows.select(R.condition(cond).alias("hit")).collect()]
+
+    assert hits("CAF\u00c9") == [True, False, False, False, False, None]
+    assert hits("A\\EB") == [True, True, False, False, False, None]
+    assert hits("k") == [False, False, False, False, False, None]
+    assert hits("A.C") == [False, False, False, True, False, None]
+
+
 def test_both_loads_take_the_same_rows(spark):
     key = (F.rand() * 1e15).cast("long").alias("product_hash_key")
     rows = spark.range(50).select(key, F.col("id").alias("product_business_key"))
