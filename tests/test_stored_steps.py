@@ -19,6 +19,18 @@ def test_message_is_parsed_once(spark):
     assert plan.count("parse_json(") == 2  # the message, and the check of text with a closing bracket
 
 
+def test_image_is_read_in_one_lookup(spark):
+    # Messages made up for the test.
+    values = ['{"after": {"brand": "x"}}', '{"after": {}}', '{"op": "d", "before": {"product_base_id": null}}', '{"after": [1]}', '{"after": {"other": 1}}']
+    made = spark.createDataFrame([(None, v, 0, i, datetime(2025, 1, 1)) for i, v in enumerate(values)], MESSAGES)
+    decoded = cdc.decode(made)
+    assert [(r.has_before, r.has_after) for r in decoded.orderBy("offset").collect()] == [
+        (False, True), (False, False), (True, False), (False, False), (False, True)
+    ]
+    routed = cdc.route(cdc.decode(spark.createDataFrame([], MESSAGES)))._jdf.queryExecution().analyzed().toString()
+    assert routed.count("variant_get(") == 4  # what follows the value, all parts, and each side again if it has no id
+
+
 def test_deals_are_matched_once_and_compiled(spark):
     rules = R.RuleSet({"deal-one": (R.Condition("deal-one", 1, "brand", "CONTAINS", "x", "AND"),)})
     plan = R.fan_out(spark.range(3).select(F.col("id").cast("string").alias("brand")), rules)._jdf.queryExecution().analyzed()
