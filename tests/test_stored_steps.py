@@ -53,6 +53,25 @@ def test_contains_folds_ascii_letters_only(spark):
     assert hits("A.C") == [False, False, False, True, False, None]
 
 
+def test_batch_is_not_kept_in_memory(spark, scratch_dir, monkeypatch):
+    rules = os.path.join(scratch_dir, "rules")
+    spark.createDataFrame([("d", 1, "product_name", "CONTAINS", "n", "AND")], RULES).write.parquet(rules)
+    # A message made up for the test.
+    value = '{"after": {"product_base_id": 1, "product_name": "n", "category": "c", "price": 1, "revenue": 1, "month": "2025-01"}}'
+    made = spark.createDataFrame([("1", value, 0, 0, datetime(2025, 1, 1))], MESSAGES)
+    plans, write = [], sinks.write_landing
+
+    def noted(rows, *where):
+        plans.append(rows._jdf.queryExecution().withCachedData().toString())
+        write(rows, *where)
+
+    monkeypatch.setattr(sinks, "write_landing", noted)
+    writer = FeedWriter(spark, FeedPaths(os.path.join(scratch_dir, "feed")), rules)
+    writer.write_batch(made, 0)
+    assert writer.landing().count() == 1
+    assert len(plans) == 1 and "InMemoryRelation" not in plans[0]
+
+
 def test_both_loads_take_the_same_rows(spark):
     key = (F.rand() * 1e15).cast("long").alias("product_hash_key")
     rows = spark.range(50).select(key, F.col("id").alias("product_business_key"))
