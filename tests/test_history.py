@@ -59,3 +59,24 @@ def test_current_state_and_collapse(spark):
     assert [(r.product_hash_diff, r.load_date) for r in cur] == [(1, ts("2025-01-03 00:00:00").replace(tzinfo=None))]
     collapsed = H.satellite_collapse(make(spark, rows)).orderBy("product_hash_diff").collect()
     assert [(r.product_hash_diff, r.load_date.day) for r in collapsed] == [(1, 3), (2, 2)]
+
+
+def test_versions_are_shuffled_once(spark, scratch_dir):
+    columns = [F.lit(None).cast(schemas.LANDING[c].dataType).alias(c) for c in SAT if c not in (H.KEY, "load_date")]
+    time = F.timestamp_seconds(F.col("id") * 40_000).alias("load_date")
+    spark.range(60).select((F.col("id") % 7).alias(H.KEY), time, *columns).write.parquet(f"{scratch_dir}/versions")
+    history = H.history(spark.read.parquet(f"{scratch_dir}/versions").select(*SAT))
+    history.write.format("noop").mode("overwrite").save()
+    assert len(history.collect()) == 60
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan
+
+
+def test_neighbours_without_a_value_are_told_from_none(spark):
+    # In one day and over two days: a price that is missing differs from a version that is.
+    times = ["2025-01-01 01:00:00", "2025-01-01 02:00:00", "2025-01-03 00:00:00"]
+    made = spark.createDataFrame([(1, ts(t), p) for t, p in zip(times, [None, 5, None])], f"{H.KEY} long, load_date timestamp, price int")
+    rows = H.sequence(made, ["price"], ["load_date"]).orderBy("load_date").collect()
+    assert [(r.rn, r.n_versions, r._prev and tuple(r._prev), r._next and tuple(r._next)) for r in rows] == [
+        (1, 3, None, (5,)), (2, 3, (None,), (None,)), (3, 3, (5,), None)
+    ]
