@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from dealvault.jobs import vault_jobs
+from dealvault.jobs import vault_jobs, warehouse_jobs
 from dealvault.operators import cdc
 from dealvault.operators import rules as R
 from dealvault.schemas import MESSAGES, RULES
@@ -96,3 +96,9 @@ def test_steps_at_once_all_end_before_an_error_is_raised(spark):
         at_once(spark, fails, lambda: done.append(spark.range(5).count()))
     assert done == [5]
     assert at_once(spark, lambda: 1, lambda: 2) == [1, 2]
+
+
+@pytest.mark.parametrize("job", [warehouse_jobs.deal_membership_changes, warehouse_jobs.membership_audit])
+def test_deals_are_matched_before_neighbours_are_looked_up(spark, small_tables, job):
+    read = job(spark, small_tables).inputFiles()
+    assert read and not [path for path in read if path.startswith(f"file://{small_tables}/")]
