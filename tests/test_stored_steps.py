@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from dealvault.jobs import vault_jobs, warehouse_jobs
 from dealvault.operators import cdc
 from dealvault.operators import rules as R
+from dealvault.plans import vault_load
+from dealvault.plans.warehouse import Warehouse
 from dealvault.schemas import MESSAGES, RULES
 from dealvault.sources import sinks
 from dealvault.streaming.feed_sink import FeedPaths, FeedWriter, at_once
+from helpers import rules_df, seed_products
 
 
 def test_message_is_parsed_once(spark):
@@ -102,3 +105,18 @@ def test_steps_at_once_all_end_before_an_error_is_raised(spark):
 def test_deals_are_matched_before_neighbours_are_looked_up(spark, small_tables, job):
     read = job(spark, small_tables).inputFiles()
     assert read and not [path for path in read if path.startswith(f"file://{small_tables}/")]
+
+
+@pytest.mark.parametrize("every_state", [False, True])
+def test_vault_load_keeps_no_rows_in_memory(spark, scratch_dir, monkeypatch, every_state):
+    house, plans, load = Warehouse(spark, scratch_dir, every_state), [], vault_load.load_increment
+
+    def noted(spark, rows, *args, **options):
+        plans.append(rows._jdf.queryExecution().withCachedData().toString())
+        load(spark, rows, *args, **options)
+
+    monkeypatch.setattr(vault_load, "load_increment", noted)
+    house.onboard(seed_products(spark), rules_df(spark))
+    house.load_vault()
+    assert house.history().count() > 0
+    assert len(plans) == 4 and not [p for p in plans if "InMemoryRelation" in p]
